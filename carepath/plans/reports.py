@@ -375,10 +375,10 @@ LEFT JOIN admission_sources s ON r.admission_source_id = s.admission_source_id
 
 READMITTED_PIVOT_BY_AGE_SQL = f"""
 SELECT age,
-  CAST(count_if(readmitted = '<30') AS BIGINT) AS readmitted_lt30,
-  CAST(count_if(readmitted = '>30') AS BIGINT) AS readmitted_gt30,
-  CAST(count_if(readmitted = 'NO') AS BIGINT) AS not_readmitted,
-  CAST(count_if(readmitted IS NULL OR readmitted NOT IN ('<30', '>30', 'NO')) AS BIGINT) AS other,
+  CAST(count(*) FILTER (WHERE readmitted = '<30') AS BIGINT) AS readmitted_lt30,
+  CAST(count(*) FILTER (WHERE readmitted = '>30') AS BIGINT) AS readmitted_gt30,
+  CAST(count(*) FILTER (WHERE readmitted = 'NO') AS BIGINT) AS not_readmitted,
+  CAST(count(*) FILTER (WHERE readmitted IS NULL OR readmitted NOT IN ('<30', '>30', 'NO')) AS BIGINT) AS other,
   CAST(count(*) AS BIGINT) AS total
 FROM ({PREPARED_SQL}) GROUP BY age
 """
