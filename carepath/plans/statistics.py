@@ -10,13 +10,13 @@ from carepath.operators import features, stats
 from carepath.plans.prepare import PREPARED_SQL, prepared_rows
 
 
-def insulin_readmission_chi_square(spark: SparkSession, data_dir: str) -> DataFrame:
+def insulin_chi_square_of(prepared: DataFrame) -> DataFrame:
     """Pearson test between insulin level and readmission flag (Spark ML's test).
 
     Rows with a NULL insulin level are dropped; the levels are indexed (most
     frequent first), packed into a vector and tested against the flag.
     """
-    rows = prepared_rows(spark, data_dir).select("insulin", "readmission_flag").where(
+    rows = prepared.select("insulin", "readmission_flag").where(
         F.col("insulin").isNotNull()
     )
     indexed = features.index_category(rows, "insulin", "insulin_index")
@@ -25,6 +25,11 @@ def insulin_readmission_chi_square(spark: SparkSession, data_dir: str) -> DataFr
     return stats.chi_square_test(labelled, "features", "label", ["insulin"])
 
 
+def insulin_readmission_chi_square(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson test between insulin level and readmission flag."""
+    return insulin_chi_square_of(prepared_rows(spark, data_dir))
+
+
 def chi_square_a1c(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson test between HbA1c result and readmission flag."""
     return stats.chi_square(prepared_rows(spark, data_dir), ["a1c_result"], "readmission_flag")

@@ -36,6 +36,12 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
     return reader.schema(schema).csv(path)
 
 
+def read_encounters_inferred(spark: SparkSession, path: str) -> DataFrame:
+    """Read an encounter CSV export with inferred types; the two keys widened to bigint."""
+    df = read_csv(spark, path)
+    return df.withColumns({c: df[c].cast("bigint") for c in S.BIGINT_COLUMNS if c in df.columns})
+
+
 def read_encounters(spark: SparkSession, path: str) -> DataFrame:
     """Read an encounter CSV export under the declared 50-column schema.
 
