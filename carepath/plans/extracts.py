@@ -174,7 +174,7 @@ t AS (SELECT *, CASE WHEN suffix(line, chr(13)) THEN line[1:length(line) - 1] EL
 h AS (SELECT file_name, received_at, text = '{S.CSV_HEADER}' AS header_ok FROM t WHERE line_number = 1),
 d AS (
   SELECT t.*, h.header_ok,
-    list_transform(regexp_extract_all(t.text, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1),
+    list_transform(regexp_extract_all(',' || t.text, ',("(?:[^"]|"")*"|[^,]*)', 1),
       lambda x: nullif(CASE WHEN length(x) >= 2 AND prefix(x, '"') AND suffix(x, '"')
                   THEN replace(x[2:length(x) - 1], '""', '"') ELSE x END, '')) AS f
   FROM t LEFT JOIN h USING (file_name, received_at) WHERE t.line_number > 1),

@@ -19,8 +19,10 @@ from carepath import schema as S
 POSITION = ("file_name", "received_at", "line_number")
 DELIVERY = ("file_name", "received_at")
 
-# One field: a double-quoted run (inner quotes doubled) or text up to the next comma.
-FIELD_PATTERN = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# One field after its leading comma: a double-quoted run (inner quotes doubled) or text
+# up to the next comma. The line is matched with a comma put in front, so every
+# match consumes at least that comma and an empty first field is not skipped.
+FIELD_PATTERN = r',("(?:[^"]|"")*"|[^,]*)'
 INTEGER_PATTERN = r"^-?[0-9]+$"
 
 REASONS = ("bad_header", "field_count", "missing_encounter_id", "bad_integer")
@@ -54,7 +56,7 @@ def _unquote(f: Column) -> Column:
 
 def split_fields(text: Column) -> Column:
     """Array of the line's fields, unquoted; empty fields are NULL."""
-    raw = F.regexp_extract_all(text, F.lit(FIELD_PATTERN), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(FIELD_PATTERN), 1)
     return F.transform(raw, _unquote)
 
 
