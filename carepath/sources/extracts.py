@@ -72,17 +72,15 @@ def _integer_ok(field: Column, type_name: str) -> Column:
     return field.isNull() | (field.rlike(INTEGER_PATTERN) & field.try_cast(type_name).isNotNull())
 
 
-def parse(lines: DataFrame) -> DataFrame:
-    """Every distinct data line with its typed encounter columns and a ``reason``.
-
-    ``reason`` is NULL for a valid line, else the first failed check of
-    bad_header, field_count, missing_encounter_id, bad_integer. Header lines
-    (line_number 1) are not returned.
+def _line_checks(data: DataFrame) -> DataFrame:
+    """Split each data line once and check it on its own (header aside).
+
+    Adds ``line_reason`` (field_count, missing_encounter_id, bad_integer or
+    NULL) and the 50 typed columns. The split array is referenced many times,
+    so it is computed in its own projection; a later filter on the reason sits
+    above the header join and cannot be pushed down into (and repeated inside)
+    this projection.
     """
-    stored = stored_lines(lines)
-    headers = delivery_headers(stored)
-    data = _strip_cr(stored.where(F.col("line_number") > 1))
-    data = data.join(headers, list(DELIVERY), "left")
     data = data.withColumn("_f", split_fields(F.col("text")))
     f = F.col("_f")
     int_checks = [
@@ -93,23 +91,42 @@ def parse(lines: DataFrame) -> DataFrame:
     ints_ok = int_checks[0]
     for check in int_checks[1:]:
         ints_ok = ints_ok & check
-    reason = (
-        F.when(~F.coalesce(F.col("header_ok"), F.lit(False)), F.lit("bad_header"))
-        .when(F.size(f) != len(S.ENCOUNTER_COLUMNS), F.lit("field_count"))
+    line_reason = (
+        F.when(F.size(f) != len(S.ENCOUNTER_COLUMNS), F.lit("field_count"))
         .when(f[0].isNull(), F.lit("missing_encounter_id"))
         .when(~ints_ok, F.lit("bad_integer"))
     )
     checked = data.select(
         "file_name", "line_number", "extracted_at", "received_at", "line", "_f",
-        reason.alias("reason"),
+        line_reason.alias("line_reason"),
     )
-    valid = F.col("reason").isNull()
+    fields_ok = F.col("line_reason").isNull()
     typed = [
-        F.when(valid, f[i].cast(S.ENCOUNTER_SCHEMA[name].dataType)).alias(name)
+        F.when(fields_ok, f[i].cast(S.ENCOUNTER_SCHEMA[name].dataType)).alias(name)
         for i, name in enumerate(S.ENCOUNTER_COLUMNS)
     ]
     return checked.select(
-        "file_name", "line_number", "extracted_at", "received_at", "line", "reason", *typed
+        "file_name", "line_number", "extracted_at", "received_at", "line", "line_reason", *typed
+    )
+
+
+def parse(lines: DataFrame) -> DataFrame:
+    """Every distinct data line with its typed encounter columns and a ``reason``.
+
+    ``reason`` is NULL for a valid line, else the first failed check of
+    bad_header, field_count, missing_encounter_id, bad_integer. Header lines
+    (line_number 1) are not returned; typed columns are NULL on invalid lines.
+    """
+    stored = stored_lines(lines)
+    headers = delivery_headers(stored)
+    data = _line_checks(_strip_cr(stored.where(F.col("line_number") > 1)))
+    joined = data.join(headers, list(DELIVERY), "left")
+    header_ok = F.coalesce(F.col("header_ok"), F.lit(False))
+    reason = F.when(~header_ok, F.lit("bad_header")).otherwise(F.col("line_reason"))
+    return joined.select(
+        "file_name", "line_number", "extracted_at", "received_at", "line",
+        reason.alias("reason"),
+        *[F.when(header_ok, F.col(c)).alias(c) for c in S.ENCOUNTER_COLUMNS],
     )
 
 
