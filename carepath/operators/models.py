@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carepath import schema as S
+from carepath.operators.cache import cached
 
 # Numeric attributes a model may use (NULL read as 0).
 NUMERIC_FEATURES: tuple[str, ...] = (
@@ -41,20 +42,31 @@ PROFILE_FEATURES: tuple[str, ...] = (
 )
 
 
-def model_inputs(df: DataFrame, numeric=NUMERIC_FEATURES, categorical=CATEGORICAL_FEATURES) -> DataFrame:
-    """Numeric attributes with NULL as 0.0 and categorical ones as text with NULL as a level."""
-    return df.withColumns(
-        {
-            **{c: F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in numeric},
-            **{f"{c}_level": F.coalesce(F.col(c).cast("string"), F.lit("<null>")) for c in categorical},
-        }
+def model_inputs(
+    df: DataFrame,
+    numeric=NUMERIC_FEATURES,
+    categorical=CATEGORICAL_FEATURES,
+    keep: Sequence[str] = ("encounter_id", "label"),
+) -> DataFrame:
+    """Only the model's columns: numeric ones with NULL as 0.0, categorical ones as
+    text with NULL as a level of its own, plus the ``keep`` columns present."""
+    return df.select(
+        *[c for c in keep if c in df.columns],
+        *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in numeric],
+        *[F.coalesce(F.col(c).cast("string"), F.lit("<null>")).alias(f"{c}_level") for c in categorical],
     )
 
 
 def _indexers(categorical: Sequence[str]) -> list[StringIndexer]:
+    """One indexer for all categorical columns: their levels are counted in one pass."""
+    if not categorical:
+        return []
     return [
-        StringIndexer(inputCol=f"{c}_level", outputCol=f"{c}_idx", handleInvalid="keep")
-        for c in categorical
+        StringIndexer(
+            inputCols=[f"{c}_level" for c in categorical],
+            outputCols=[f"{c}_idx" for c in categorical],
+            handleInvalid="keep",
+        )
     ]
 
 
@@ -81,8 +93,12 @@ def probability_of_positive(scored: DataFrame, out: str = "score") -> DataFrame:
 def train_and_score(
     train: DataFrame, test: DataFrame, label: str, model_path: str | None = None
 ) -> tuple[PipelineModel, DataFrame]:
-    """Fit the classifier on ``train`` and score ``test``: encounter_id, score."""
-    model = classifier_pipeline(label).fit(model_inputs(train))
+    """Fit the classifier on ``train`` and score ``test``: encounter_id, score.
+
+    The training columns are cached while the iterative fit reads them.
+    """
+    with cached(model_inputs(train)) as rows:
+        model = classifier_pipeline(label).fit(rows)
     if model_path:
         model.write().overwrite().save(model_path)
     scored = probability_of_positive(model.transform(model_inputs(test)))
@@ -95,7 +111,9 @@ def cluster_profiles(df: DataFrame, k: int = 6, seed: int = 7) -> tuple[Pipeline
         (F.when(F.col(d).isNotNull() & (F.col(d) != "No"), 1).otherwise(0) for d in S.DRUG_COLUMNS),
         F.lit(0),
     )
-    rows = model_inputs(df.withColumn("drugs_prescribed", drugs), numeric=PROFILE_FEATURES, categorical=())
+    rows = model_inputs(
+        df.withColumn("drugs_prescribed", drugs), numeric=PROFILE_FEATURES, categorical=()
+    )
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=list(PROFILE_FEATURES), outputCol="_raw"),
@@ -103,7 +121,8 @@ def cluster_profiles(df: DataFrame, k: int = 6, seed: int = 7) -> tuple[Pipeline
             KMeans(featuresCol="features", predictionCol="cluster", k=k, seed=seed, maxIter=30),
         ]
     )
-    model = pipeline.fit(rows)
+    with cached(rows) as r:
+        model = pipeline.fit(r)
     out = model.transform(rows).select("encounter_id", F.col("cluster").cast("int").alias("cluster"))
     return model, out
 
@@ -111,14 +130,14 @@ def cluster_profiles(df: DataFrame, k: int = 6, seed: int = 7) -> tuple[Pipeline
 def attribute_importance(df: DataFrame, label: str, seed: int = 11) -> DataFrame:
     """Random-forest impurity importance per attribute, largest first, with its rank."""
     categorical = CATEGORICAL_FEATURES
-    rows = model_inputs(df)
     inputs = [*NUMERIC_FEATURES, *[f"{c}_idx" for c in categorical]]
     forest = RandomForestClassifier(
-        featuresCol="features", labelCol=label, numTrees=40, maxDepth=8, maxBins=64, seed=seed
+        featuresCol="features", labelCol=label, numTrees=24, maxDepth=7, maxBins=64, seed=seed
     )
-    model = Pipeline(
-        stages=[*_indexers(categorical), VectorAssembler(inputCols=inputs, outputCol="features"), forest]
-    ).fit(rows)
+    with cached(model_inputs(df, keep=(label,))) as rows:
+        model = Pipeline(
+            stages=[*_indexers(categorical), VectorAssembler(inputCols=inputs, outputCol="features"), forest]
+        ).fit(rows)
     weights = model.stages[-1].featureImportances.toArray().tolist()
     names = [*NUMERIC_FEATURES, *categorical]
     spark = df.sparkSession

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from carepath import schema as S
 from carepath.operators import joins
 from carepath.operators.cache import cached
-from carepath.plans.prepare import PREPARED_SQL, prepared_rows, store_prepared
+from carepath.plans.prepare import PREPARED_SQL, prepared_rows, store_by_age
 from carepath.plans.workspace import run_dir
 from carepath.sources import files
 from carepath.sources.tables import load
@@ -109,10 +109,10 @@ def catalog_table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def senior_partition_scan(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store prepared rows partitioned by age group and read back only the Senior partition."""
     out = run_dir(spark, "senior_partition_scan", out_dir)
-    paths = store_prepared(prepared_rows(spark, data_dir), out)
-    return files.read_parquet(
-        spark, paths["by_age"], where=F.col("age_group") == "Senior"
-    ).select(*S.PREPARED_COLUMNS)
+    path = store_by_age(prepared_rows(spark, data_dir), out)
+    return files.read_parquet(spark, path, where=F.col("age_group") == "Senior").select(
+        *S.PREPARED_COLUMNS
+    )
 
 
 def enriched_cohort(cohort: DataFrame, lookup: DataFrame) -> DataFrame:
@@ -129,8 +129,8 @@ def senior_cohort_enriched(
     written from it, and so is a one-row summary of the cohort's lookup matches.
     """
     out = run_dir(spark, "senior_cohort_enriched", out_dir)
-    paths = store_prepared(prepared_rows(spark, data_dir), out)
-    cohort = files.read_parquet(spark, paths["by_age"], where=F.col("age_group") == "Senior").select(
+    path = store_by_age(prepared_rows(spark, data_dir), out)
+    cohort = files.read_parquet(spark, path, where=F.col("age_group") == "Senior").select(
         *S.PREPARED_COLUMNS
     )
     files.register_table(load(spark, data_dir, "diagnosis_codes"), "diagnosis_codes")

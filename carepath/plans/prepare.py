@@ -38,6 +38,11 @@ def store_prepared(prepared: DataFrame, out_dir: str) -> dict[str, str]:
     return {"prepared": main, "by_readmission": by_flag, "by_age": by_age}
 
 
+def store_by_age(prepared: DataFrame, out_dir: str) -> str:
+    """Write prepared rows as Parquet with one folder per age group; returns the path."""
+    return files.write_parquet(prepared, f"{out_dir}/prepared_by_age", partition_by=["age_group"])
+
+
 def prepare_encounters(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean and derive the encounter extract and store it for all reports."""
     out = run_dir(spark, "prepare_encounters", out_dir)
