@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import pytest
 
-from carepath.plans import extracts, lookups, patients, prepare, quality, reports, statistics
+from carepath.plans import extracts, lookups, patients, prepare, quality, reports, statistics, steps
 from tests.sqlcheck import assert_same
 
 ORDERED = {
     "race_frequency", "avg_stay_by_age", "avg_stay_by_diagnosis", "readmission_rate_by_diagnosis",
     "significant_diagnoses", "insulin_by_readmission", "a1c_by_readmission",
-    "preview_prepared_rows",
+    "preview_prepared_rows", "top_k_by_measure", "cached_reports",
 }
 
 JOBS = [
@@ -53,6 +53,14 @@ JOBS = [
     (statistics, n) for n in (
         "insulin_readmission_chi_square", "chi_square_a1c", "chi_square_all_categoricals",
     )
+] + [
+    (steps, n) for n in (
+        "sentinel_to_null", "fill_constant", "recode_invalid", "decode_admission_type",
+        "total_visits", "readmission_flag", "age_group", "diagnosis_category", "cohort_filter",
+        "insulin_index", "assemble_features", "broadcast_lookup_join", "parquet_sink_overwrite",
+        "parquet_sink_snappy", "parquet_sink_by_readmission", "parquet_sink_by_age",
+        "top_k_by_measure", "cached_reports",
+    )
 ]
 
 
