@@ -10,8 +10,34 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup, in rows, that is ever broadcast.
-BROADCAST_ROW_LIMIT = 2_000_000
+# Largest lookup ever broadcast: rows, and bytes of its values.
+BROADCAST_ROW_LIMIT = 1_000_000
+BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
+
+
+def _value_bytes(df: DataFrame) -> Column:
+    """Bytes of a row's values: UTF-8 length of strings, 8 for any other value."""
+    sizes = [
+        F.coalesce(F.octet_length(F.col(f.name)), F.lit(0))
+        if f.dataType.typeName() == "string"
+        else F.lit(8)
+        for f in df.schema.fields
+    ]
+    total = sizes[0]
+    for size in sizes[1:]:
+        total = total + size
+    return total
+
+
+def within_size(df: DataFrame, rows: int, size_bytes: int) -> bool:
+    """True when ``df`` has at most ``rows`` rows of at most ``size_bytes`` bytes in all.
+
+    Reads no more than rows + 1 rows, so the check stays cheap on a large input.
+    """
+    head = df.limit(rows + 1).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(_value_bytes(df)).alias("b")
+    ).first()
+    return head["n"] <= rows and (head["b"] or 0) <= size_bytes
 
 
 def row_count_at_most(df: DataFrame, limit: int) -> bool:
@@ -19,9 +45,11 @@ def row_count_at_most(df: DataFrame, limit: int) -> bool:
     return df.limit(limit + 1).count() <= limit
 
 
-def sized_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``broadcast(df)`` when its size is within ``limit`` rows, else ``df`` unchanged."""
-    return F.broadcast(df) if row_count_at_most(df, limit) else df
+def sized_broadcast(
+    df: DataFrame, rows: int = BROADCAST_ROW_LIMIT, size_bytes: int = BROADCAST_BYTE_LIMIT
+) -> DataFrame:
+    """``broadcast(df)`` when it is within both bounds, else ``df`` unchanged (shuffle join)."""
+    return F.broadcast(df) if within_size(df, rows, size_bytes) else df
 
 
 def enrich(

@@ -37,3 +37,15 @@ def test_filter_reaches_the_scan(spark, small_dir):
     # A filter on the de-duplication key passes the aggregate and reaches the Parquet scan.
     df = prepared_rows(spark, small_dir).where(F.col("encounter_id") == 1)
     assert "PushedFilters: [IsNotNull(encounter_id), EqualTo(encounter_id,1)]" in _plan(df)
+
+
+def test_broadcast_only_within_bounds(spark):
+    from carepath.operators import joins
+
+    small = spark.createDataFrame([("a", "x" * 10)] * 5, "code string, description string")
+    assert joins.within_size(small, rows=5, size_bytes=100)
+    assert not joins.within_size(small, rows=4, size_bytes=10_000)
+    assert not joins.within_size(small, rows=5, size_bytes=50)
+    big = joins.sized_broadcast(small, rows=5, size_bytes=50)
+    plan = big.join(small.select("code"), "code")._jdf.queryExecution().analyzed().toString()
+    assert "broadcast" not in plan.lower()

@@ -1,0 +1,40 @@
+"""Chains across range partitions, checked against a plain Python scan."""
+
+from __future__ import annotations
+
+import random
+
+from carepath.operators import sequences
+
+
+def _brute(rows):
+    out, prev = {}, None
+    for key, order, link in sorted(rows):
+        if prev is None or prev[0] != key or prev[2] != "<30":
+            start = order
+        out[order] = start
+        prev = (key, order, link)
+    return out
+
+
+def test_hot_key_spans_partitions(spark):
+    rng = random.Random(5)
+    rows = []
+    order = 0
+    # One key holds most rows (made-up data); a few small keys around it.
+    for key, n in ((1, 40), (7, 6000), (9, 25), (12, 1)):
+        for _ in range(n):
+            order += rng.randint(1, 3)
+            rows.append((key, order, rng.choice(["<30", "<30", "<30", ">30", "NO", None])))
+    df = spark.createDataFrame(rows, "patient long, eid long, readmitted string")
+    labelled = sequences.chain_starts(df, "patient", "eid", "readmitted", "<30", partitions=13)
+    got = {r["eid"]: r["chain_start"] for r in labelled.collect()}
+    assert got == _brute(rows)
+    assert labelled.rdd.getNumPartitions() == 13
+
+
+def test_every_row_its_own_chain(spark):
+    rows = [(k, k * 10 + i, "NO") for k in range(5) for i in range(3)]
+    df = spark.createDataFrame(rows, "patient long, eid long, readmitted string")
+    labelled = sequences.chain_starts(df, "patient", "eid", "readmitted", "<30", partitions=4)
+    assert all(r["eid"] == r["chain_start"] for r in labelled.collect())
