@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carepath import schema as S
-from carepath.operators import cleaning, reports
+from carepath.operators import reports
 from carepath.sources.tables import load_encounters
 
 
@@ -43,13 +43,18 @@ def _violation(c: str) -> F.Column:
 
 
 def value_domain_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every (encounter, column) whose value lies outside the documented domain."""
+    """Every (encounter, column) whose value lies outside the documented domain.
+
+    Rows sharing an encounter_id are identical copies, so violations are found
+    on the stored rows first and only the (few) violation rows are
+    de-duplicated: the shuffle carries violations, not the whole table.
+    """
     checked = [c for c in S.ENCOUNTER_COLUMNS if c in S.STRING_DOMAINS or c in S.INTEGER_DOMAINS]
-    rows = cleaning.dedupe(load_encounters(spark, data_dir)).select(
+    rows = load_encounters(spark, data_dir).select(
         "encounter_id", *[_violation(c).alias(c) for c in checked]
     )
     long = rows.unpivot(["encounter_id"], checked, "column_name", "value")
-    return long.where(F.col("value").isNotNull())
+    return long.where(F.col("value").isNotNull()).dropDuplicates(["encounter_id", "column_name"])
 
 
 # ---------------------------------------------------------------------------
