@@ -19,12 +19,15 @@ def run_etl(spark: SparkSession, csv_path: str, out_dir: str | None = None) -> D
 
     Outputs under ``out_dir``: prepared/ (Snappy Parquet), prepared_by_readmission/
     and prepared_by_age/ (partitioned copies), null_counts/, the three BI exports
-    as single CSV files, and insulin_chi_square/. The CSV is parsed once: the
-    prepared table is stored first and every report reads the stored copy.
+    as single CSV files, and insulin_chi_square/. The CSV is parsed once into
+    typed Parquet (typed_input/); the prepared table is stored next and every
+    report reads the stored copy.
     Returns the stored prepared rows.
     """
     out = run_dir(spark, "readmission_etl_run", out_dir)
-    raw = files.read_encounters(spark, csv_path)
+    # Parse the CSV once: typed rows are staged as Parquet and every step reads that.
+    staged = files.write_parquet(files.read_encounters(spark, csv_path), f"{out}/typed_input")
+    raw = spark.read.parquet(staged).select(*S.ENCOUNTER_COLUMNS)
     # Profile missing values on every input row, after unknown markers become NULL.
     files.write_parquet(null_counts_of(cleaning.nullify(raw)), f"{out}/null_counts")
     paths = store_prepared(features.prepare(raw), out)
