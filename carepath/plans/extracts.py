@@ -63,18 +63,27 @@ def merged_encounters(encounters: DataFrame, valid: DataFrame, keep_version: boo
 def upsert_encounter_extracts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Merge the latest valid version of each encounter into the encounter table.
+    """Merge the latest valid version of each encounter into the stored encounter table.
 
-    The stored table keeps each row's version key, so merging the same lines
-    again, or later lines, into it gives the same answer as one merge of all.
+    The table lives at ``out_dir``/encounters with each row's version key. If it
+    exists the landed lines are merged into it; otherwise it starts from the
+    bulk extract. Merging the same lines again changes nothing, and merging
+    later lines gives the same table as one merge of all lines. The merged rows
+    are checkpointed before they replace the stored table they were read from.
     """
     out = run_dir(spark, "upsert_encounter_extracts", out_dir)
     parsed = parsed_lines(spark, data_dir)
     paths = store_parsed(parsed, out)
     valid = spark.read.parquet(paths["parsed"]).where(F.col("status") == "valid")
-    table = merged_encounters(load_encounters(spark, data_dir), valid, keep_version=True)
-    stored = files.write_parquet(table, f"{out}/encounters")
-    return spark.read.parquet(stored).select(*S.ENCOUNTER_COLUMNS)
+    table_path = f"{out}/encounters"
+    if files.path_exists(spark, f"{table_path}/_SUCCESS"):
+        stored = spark.read.parquet(table_path)
+        versions = merge.stored_versions(stored).unionByName(merge.line_versions(valid))
+        table = merge.latest(versions, keep_version=True).checkpoint(eager=True)
+    else:
+        table = merged_encounters(load_encounters(spark, data_dir), valid, keep_version=True)
+    files.write_parquet(table, table_path)
+    return spark.read.parquet(table_path).select(*S.ENCOUNTER_COLUMNS)
 
 
 AS_OF_DEFAULT = datetime(2026, 7, 1, tzinfo=timezone.utc)

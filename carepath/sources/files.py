@@ -93,6 +93,13 @@ def write_report_csv(df: DataFrame, path: str) -> str:
     return path
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, through the Hadoop file system the session uses."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def read_table(spark: SparkSession, name: str) -> DataFrame:
     """Read a table registered in the catalog by its name."""
     return spark.table(name)

@@ -35,6 +35,7 @@ from carepath import schema as S
 from carepath.operators import features, merge
 from carepath.plans.workspace import shared_dir
 from carepath.sources import extracts as X
+from carepath.sources import files
 
 EXTRACT_LINE_SCHEMA = T.StructType(
     [
@@ -80,13 +81,6 @@ def _dynamic_overwrite(df: DataFrame, path: str, partition_by: list[str]) -> Non
     )
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def bucket_of(c: str, buckets: int) -> F.Column:
     return F.pmod(F.xxhash64(F.col(c)), F.lit(buckets)).cast("int")
 
@@ -114,7 +108,7 @@ class EncounterTable:
     def bootstrap(self, encounters: DataFrame) -> None:
         """Start from the bulk extract (one row per encounter) unless the table exists."""
         spark = encounters.sparkSession
-        if _exists(spark, f"{self.table}/_SUCCESS"):
+        if files.path_exists(spark, f"{self.table}/_SUCCESS"):
             return
         rows = merge.latest(merge.bulk_versions(encounters), keep_version=True).withColumn(
             "bucket", bucket_of("encounter_id", self.buckets)

@@ -108,3 +108,12 @@ def test_latest_version_wins_and_late_versions_do_not(spark):
         keep_version=False,
     ).collect()
     assert again == out
+
+
+def test_upsert_rerun_into_stored_table_changes_nothing(spark, small_dir, scratch):
+    from carepath.plans import extracts
+
+    first = extracts.upsert_encounter_extracts(spark, small_dir, out_dir=scratch)
+    rows = sorted(map(tuple, first.collect()), key=str)
+    again = extracts.upsert_encounter_extracts(spark, small_dir, out_dir=scratch)
+    assert sorted(map(tuple, again.collect()), key=str) == rows
