@@ -110,19 +110,23 @@ def readmission_label_corrections(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def extract_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per delivery: data and bad line counts, delay, lateness and repeated delivery."""
+    """Per delivery: data and bad line counts, delay, lateness and repeated delivery.
+
+    Header rows and parsed data rows are counted in one aggregation per delivery;
+    the redelivery flag is a window over that per-delivery table.
+    """
     lines = load(spark, data_dir, "extract_lines")
-    stored = X.stored_lines(lines)
-    per_delivery = stored.groupBy(*X.DELIVERY).agg(
+    heads = (
+        X.stored_lines(lines)
+        .where(F.col("line_number") == 1)
+        .select(*X.DELIVERY, "line_number", "extracted_at", F.lit(None).cast("string").alias("reason"))
+    )
+    data = X.parse(lines).select(*X.DELIVERY, "line_number", "extracted_at", "reason")
+    report = heads.unionByName(data).groupBy(*X.DELIVERY).agg(
         F.min("extracted_at").alias("extracted_at"),
         F.count_if(F.col("line_number") > 1).cast("bigint").alias("data_lines"),
+        F.count_if(F.col("reason").isNotNull()).cast("bigint").alias("bad_lines"),
     )
-    bad = (
-        X.invalid_lines(X.parse(lines))
-        .groupBy(*X.DELIVERY)
-        .agg(F.count(F.lit(1)).alias("bad_lines"))
-    )
-    report = per_delivery.join(bad, list(X.DELIVERY), "left")
     delay = F.floor(
         (F.unix_micros("received_at") - F.unix_micros("extracted_at")).cast("double") / 1_000_000
     ).cast("bigint")
@@ -132,7 +136,7 @@ def extract_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "received_at",
         "extracted_at",
         "data_lines",
-        F.coalesce(F.col("bad_lines"), F.lit(0)).cast("bigint").alias("bad_lines"),
+        "bad_lines",
         delay.alias("delay_seconds"),
         (delay > 86_400).alias("late"),
         (first < F.col("received_at")).alias("redelivery"),
