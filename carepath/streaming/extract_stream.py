@@ -47,7 +47,9 @@ EXTRACT_LINE_SCHEMA = T.StructType(
     ]
 )
 
-DEFAULT_BUCKETS = 16
+# Bucket sizing: enough buckets that one holds about this many encounters, at least the minimum.
+ROWS_PER_BUCKET = 2_000_000
+MIN_BUCKETS = 16
 
 
 def landed_lines(spark: SparkSession, landing_dir: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -97,22 +99,34 @@ class EncounterTable:
     batch touches.
     """
 
-    def __init__(self, root: str, buckets: int = DEFAULT_BUCKETS, diagnosis_rates: bool = False):
+    def __init__(self, root: str, buckets: int | None = None, diagnosis_rates: bool = False):
         self.root = root.rstrip("/")
         self.table = f"{self.root}/encounters"
         self.rates = f"{self.root}/diagnosis_counts"
         self.quarantine = f"{self.root}/quarantine"
+        self.layout = f"{self.root}/layout"
         self.buckets = buckets
         self.diagnosis_rates = diagnosis_rates
 
     def bootstrap(self, encounters: DataFrame) -> None:
-        """Start from the bulk extract (one row per encounter) unless the table exists."""
+        """Start from the bulk extract (one row per encounter) unless the table exists.
+
+        The bucket count is fixed here, sized to the bulk extract unless given,
+        and stored beside the table so every later run uses the same layout.
+        """
         spark = encounters.sparkSession
         if files.path_exists(spark, f"{self.table}/_SUCCESS"):
+            self.buckets = spark.read.parquet(self.layout).first()["buckets"]
             return
-        rows = merge.latest(merge.bulk_versions(encounters), keep_version=True).withColumn(
-            "bucket", bucket_of("encounter_id", self.buckets)
+        rows = merge.latest(merge.bulk_versions(encounters), keep_version=True)
+        if self.buckets is None:
+            staged = rows.checkpoint(eager=True)
+            self.buckets = max(MIN_BUCKETS, -(-staged.count() // ROWS_PER_BUCKET))
+            rows = staged
+        spark.createDataFrame([(self.buckets,)], "buckets int").write.mode("overwrite").parquet(
+            self.layout
         )
+        rows = rows.withColumn("bucket", bucket_of("encounter_id", self.buckets))
         rows.write.mode("overwrite").partitionBy("bucket").parquet(self.table)
         if self.diagnosis_rates:
             stored = spark.read.parquet(self.table)
@@ -174,7 +188,7 @@ def stream_encounter_upserts(
     landing_dir: str,
     encounters: DataFrame,
     root: str,
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = None,
     files_per_trigger: int | None = None,
     diagnosis_rates: bool = False,
 ) -> EncounterTable:
