@@ -66,3 +66,16 @@ def dedupe(df: DataFrame, key: str = "encounter_id") -> DataFrame:
     shuffle, so a key with many copies collapses inside each task first.
     """
     return df.dropDuplicates([key])
+
+
+def drop_repeats(df: DataFrame) -> DataFrame:
+    """Drop rows that repeat an earlier row in every column.
+
+    For jobs that keep every column. Equal to ``dedupe`` when rows sharing a key
+    are identical copies, but planned as a hash aggregate whose keys are the
+    columns themselves: ``dedupe`` keeps string columns in aggregation buffers,
+    which Spark can only sort-aggregate. ``dedupe`` stays the choice for narrow
+    reports, because column pruning removes the buffers a report does not read,
+    whereas every column here is a grouping key and is shuffled.
+    """
+    return df.distinct()

@@ -68,14 +68,16 @@ def clean(df: DataFrame) -> DataFrame:
     return cleaning.recode(df, "gender", schema.GENDER_RECODE)
 
 
-def prepare(encounters: DataFrame) -> DataFrame:
+def prepare(encounters: DataFrame, whole_rows: bool = False) -> DataFrame:
     """Prepared encounter rows: one per encounter_id, cleaned, plus derived columns.
 
     Only exact repeats are dropped. The result has the 50 encounter columns
     followed by admission_type_desc, total_visits, readmission_flag, age_group
-    and diag_1_category.
+    and diag_1_category. ``whole_rows`` suits jobs that keep every column: the
+    repeats are found by a hash aggregate over the whole row instead of by key
+    (see ``cleaning.drop_repeats``).
     """
-    rows = cleaning.dedupe(encounters)
+    rows = cleaning.drop_repeats(encounters) if whole_rows else cleaning.dedupe(encounters)
     return derive(clean(rows)).select(*schema.PREPARED_COLUMNS)
 
 

@@ -30,7 +30,7 @@ def run_etl(spark: SparkSession, csv_path: str, out_dir: str | None = None) -> D
     raw = spark.read.parquet(staged).select(*S.ENCOUNTER_COLUMNS)
     # Profile missing values on every input row, after unknown markers become NULL.
     files.write_parquet(null_counts_of(cleaning.nullify(raw)), f"{out}/null_counts")
-    paths = store_prepared(features.prepare(raw), out)
+    paths = store_prepared(features.prepare(raw, whole_rows=True), out)
     prepared = spark.read.parquet(paths["prepared"]).select(*S.PREPARED_COLUMNS)
     publish(R.export_readmission_by_diagnosis_table(prepared), f"{out}/exports/readmission_by_diagnosis")
     publish(R.export_stay_by_age_table(prepared), f"{out}/exports/stay_by_age")

@@ -109,7 +109,7 @@ def catalog_table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def senior_partition_scan(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store prepared rows partitioned by age group and read back only the Senior partition."""
     out = run_dir(spark, "senior_partition_scan", out_dir)
-    path = store_by_age(prepared_rows(spark, data_dir), out)
+    path = store_by_age(prepared_rows(spark, data_dir, whole_rows=True), out)
     return files.read_parquet(spark, path, where=F.col("age_group") == "Senior").select(
         *S.PREPARED_COLUMNS
     )
@@ -129,7 +129,7 @@ def senior_cohort_enriched(
     written from it, and so is a one-row summary of the cohort's lookup matches.
     """
     out = run_dir(spark, "senior_cohort_enriched", out_dir)
-    path = store_by_age(prepared_rows(spark, data_dir), out)
+    path = store_by_age(prepared_rows(spark, data_dir, whole_rows=True), out)
     cohort = files.read_parquet(spark, path, where=F.col("age_group") == "Senior").select(
         *S.PREPARED_COLUMNS
     )

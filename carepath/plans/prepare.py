@@ -17,9 +17,15 @@ from carepath.sources import files
 from carepath.sources.tables import load_encounters
 
 
-def prepared_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Prepared encounter rows of a data folder (lazy; nothing is stored)."""
-    return features.prepare(load_encounters(spark, data_dir))
+def prepared_rows(spark: SparkSession, data_dir: str, whole_rows: bool = False) -> DataFrame:
+    """Prepared encounter rows of a data folder (lazy; nothing is stored).
+
+    Pass ``whole_rows=True`` when the job keeps every column (stores, full-row
+    scans): repeats are then dropped by a hash aggregate over the whole row.
+    Reports that read a few columns keep the default, which column pruning
+    narrows to those columns.
+    """
+    return features.prepare(load_encounters(spark, data_dir), whole_rows=whole_rows)
 
 
 def store_prepared(prepared: DataFrame, out_dir: str) -> dict[str, str]:
@@ -46,7 +52,7 @@ def store_by_age(prepared: DataFrame, out_dir: str) -> str:
 def prepare_encounters(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean and derive the encounter extract and store it for all reports."""
     out = run_dir(spark, "prepare_encounters", out_dir)
-    paths = store_prepared(prepared_rows(spark, data_dir), out)
+    paths = store_prepared(prepared_rows(spark, data_dir, whole_rows=True), out)
     return spark.read.parquet(paths["prepared"]).select(*S.PREPARED_COLUMNS)
 
 
@@ -91,7 +97,7 @@ def drop_invalid_gender(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedupe_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per encounter_id, all 50 columns as stored."""
-    return cleaning.dedupe(load_encounters(spark, data_dir)).select(*S.ENCOUNTER_COLUMNS)
+    return cleaning.drop_repeats(load_encounters(spark, data_dir)).select(*S.ENCOUNTER_COLUMNS)
 
 
 AUDIT_COLUMNS = (

@@ -62,7 +62,7 @@ def diagnosis_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cohort_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepared rows of the Senior age group."""
-    return prepared_rows(spark, data_dir).where(F.col("age_group") == "Senior")
+    return prepared_rows(spark, data_dir, whole_rows=True).where(F.col("age_group") == "Senior")
 
 
 def insulin_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,12 +85,14 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def broadcast_lookup_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """All prepared rows left-joined to the diagnosis lookup on diag_1 = code."""
     lookup = load(spark, data_dir, "diagnosis_codes").select("code", "description")
-    return joins.enrich(prepared_rows(spark, data_dir), lookup, "diag_1", "code")
+    return joins.enrich(prepared_rows(spark, data_dir, whole_rows=True), lookup, "diag_1", "code")
 
 
 def _round_trip(spark, data_dir, job, **write_options) -> DataFrame:
     out = run_dir(spark, job)
-    path = files.write_parquet(prepared_rows(spark, data_dir), f"{out}/prepared", **write_options)
+    path = files.write_parquet(
+        prepared_rows(spark, data_dir, whole_rows=True), f"{out}/prepared", **write_options
+    )
     return spark.read.parquet(path).select(*S.PREPARED_COLUMNS)
 
 
@@ -98,7 +100,7 @@ def parquet_sink_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepared rows written over an earlier output, read back."""
     out = run_dir(spark, "parquet_sink_overwrite")
     files.write_parquet(spark.range(3), f"{out}/prepared")
-    path = files.write_parquet(prepared_rows(spark, data_dir), f"{out}/prepared")
+    path = files.write_parquet(prepared_rows(spark, data_dir, whole_rows=True), f"{out}/prepared")
     return spark.read.parquet(path).select(*S.PREPARED_COLUMNS)
 
 

@@ -113,3 +113,22 @@ def test_group_counts_add_up(spark, small_dir):
     from carepath.plans.prepare import prepared_rows
 
     assert total == prepared_rows(spark, small_dir).count()
+
+
+def test_whole_row_repeats_match_key_dedupe(spark):
+    rows = [(1, "a", None), (1, "a", None), (2, None, 5), (2, None, 5), (2, None, 5), (3, "", 0)]
+    df = spark.createDataFrame(rows, "id bigint, s string, n int")
+    by_key = sorted(map(tuple, cleaning.dedupe(df, "id").collect()))
+    whole = sorted(map(tuple, cleaning.drop_repeats(df).collect()))
+    assert by_key == whole == [(1, "a", None), (2, None, 5), (3, "", 0)]
+
+
+def test_whole_row_prepare_hash_aggregates(spark, small_dir):
+    from carepath.sources.tables import load_encounters
+
+    enc = load_encounters(spark, small_dir)
+    whole = features.prepare(enc, whole_rows=True)
+    plan = whole._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
+    by_key = features.prepare(enc)
+    assert sorted(map(tuple, whole.collect()), key=str) == sorted(map(tuple, by_key.collect()), key=str)
