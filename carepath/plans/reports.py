@@ -96,6 +96,40 @@ def readmission_by_discharge_category(spark: SparkSession, data_dir: str) -> Dat
     )
 
 
+# Discharge outcome groups after which a readmission cannot follow.
+NO_RETURN_CATEGORIES = ("expired", "hospice")
+
+
+def readmission_within_30_days_by_discharge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of encounters readmitted within 30 days, per discharge outcome group.
+
+    Encounters whose discharge ends in death or hospice care cannot be readmitted
+    and are left out, so they do not dilute the rates of the other groups. A NULL
+    or unlisted disposition code forms the NULL group. As in the discharge
+    category report, encounters are counted per code before the lookup join.
+    """
+    rows = prepared_rows(spark, data_dir).select(
+        "discharge_disposition_id", (F.col("readmitted") == "<30").cast("int").alias("_early")
+    )
+    per_code = rows.groupBy("discharge_disposition_id").agg(
+        F.count(F.lit(1)).alias("total_cases"), F.sum("_early").alias("early_cases")
+    )
+    lookup = load(spark, data_dir, "discharge_dispositions").select(
+        F.col("discharge_disposition_id").alias("_id"), "category"
+    )
+    joined = per_code.join(
+        joins.sized_broadcast(lookup), F.col("discharge_disposition_id") == F.col("_id"), "left"
+    ).where(F.col("category").isNull() | ~F.col("category").isin(*NO_RETURN_CATEGORIES))
+    out = joined.groupBy("category").agg(
+        F.sum("total_cases").cast("bigint").alias("total_cases"),
+        F.sum("early_cases").cast("bigint").alias("early_readmitted_cases"),
+    )
+    return out.withColumn(
+        "early_readmission_rate",
+        C.rate(F.col("early_readmitted_cases"), F.col("total_cases")),
+    )
+
+
 def readmission_by_admission_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readmission rate per admission source id, with its description."""
     per_code = reports.readmission_rates(prepared_rows(spark, data_dir), "admission_source_id")
@@ -367,6 +401,16 @@ READMISSION_BY_DISCHARGE_CATEGORY_SQL = _rates_sql(
     "ON p.discharge_disposition_id = d.discharge_disposition_id",
 ).replace("SELECT d.category,", "SELECT d.category AS category,")
 
+READMISSION_WITHIN_30_DAYS_BY_DISCHARGE_SQL = f"""
+SELECT d.category AS category, CAST(count(*) AS BIGINT) AS total_cases,
+  CAST(count_if(p.readmitted = '<30') AS BIGINT) AS early_readmitted_cases,
+  CAST(count_if(p.readmitted = '<30') AS DOUBLE) / count(*) AS early_readmission_rate
+FROM ({PREPARED_SQL}) p
+LEFT JOIN discharge_dispositions d ON p.discharge_disposition_id = d.discharge_disposition_id
+WHERE d.category IS NULL OR d.category NOT IN ('expired', 'hospice')
+GROUP BY d.category
+"""
+
 READMISSION_BY_ADMISSION_SOURCE_SQL = f"""
 SELECT r.admission_source_id, s.description, r.total_cases, r.readmitted_cases, r.readmission_rate
 FROM ({_rates_sql('admission_source_id')}) r

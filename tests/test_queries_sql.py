@@ -26,6 +26,7 @@ JOBS = [
         "readmission_by_age_and_diagnosis", "readmission_by_admission_type",
         "readmission_by_specialty", "readmission_by_payer", "readmission_by_stay_length",
         "medication_change_effect", "readmission_by_discharge_category",
+        "readmission_within_30_days_by_discharge",
         "readmission_by_admission_source", "readmitted_pivot_by_age",
         "readmission_cube_demographics", "medication_impact_all_drugs",
         "a1c_testing_by_diagnosis", "visit_history_readmission", "comorbidity_pairs",
