@@ -62,3 +62,30 @@ def test_contingency_order_puts_null_first(spark):
     )
     out = [tuple(r) for r in reports.contingency(df, "insulin").collect()]
     assert out == [(None, 0, 2), ("Down", 0, 1), ("Down", 1, 1), ("Up", 1, 1)]
+
+
+def test_early_readmission_by_discharge_leaves_out_no_return_groups(spark, scratch):
+    from carepath import schema as S
+    from carepath.plans.reports import readmission_within_30_days_by_discharge
+
+    # Made-up encounters: codes 1 and 2 are listed, 3 expired, 4 hospice, 5 unlisted, NULL missing;
+    # encounter 2 is stored twice and counts once.
+    spec = [(1, 1, "<30"), (2, 1, ">30"), (2, 1, ">30"), (3, 2, "NO"), (4, 3, "<30"),
+            (5, 4, "<30"), (6, 5, "<30"), (7, None, "NO"), (8, None, "<30"), (9, 2, "<30")]
+    columns = {c: None for c in S.ENCOUNTER_COLUMNS}
+    rows = []
+    for eid, code, readmitted in spec:
+        row = dict(columns, encounter_id=eid, patient_nbr=eid, discharge_disposition_id=code,
+                   readmitted=readmitted)
+        rows.append(tuple(row[c] for c in S.ENCOUNTER_COLUMNS))
+    spark.createDataFrame(rows, S.ENCOUNTER_SCHEMA).write.parquet(f"{scratch}/encounters.parquet")
+    lookup = [(1, "Sent home", "home"), (2, "Moved", "transfer"), (3, "Died", "expired"),
+              (4, "Hospice at home", "hospice")]
+    spark.createDataFrame(
+        lookup, "discharge_disposition_id int, description string, category string"
+    ).write.parquet(f"{scratch}/discharge_dispositions.parquet")
+    out = {
+        r["category"]: (r["total_cases"], r["early_readmitted_cases"], r["early_readmission_rate"])
+        for r in readmission_within_30_days_by_discharge(spark, scratch).collect()
+    }
+    assert out == {"home": (2, 1, 0.5), "transfer": (2, 1, 0.5), None: (3, 2, 2 / 3)}
