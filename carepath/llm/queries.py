@@ -12,11 +12,25 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carepath.llm import decontamination, line_dedup, packing, rule_quality, simhash_dedup, token_files
+from carepath.llm import (
+    decontamination,
+    html_text,
+    lattice_dedup,
+    line_dedup,
+    packing,
+    passage_dedup,
+    rule_quality,
+    simhash_dedup,
+    token_files,
+    url_filter,
+)
 
 TOKENIZER = "word_bpe_49k.json"
 #: Documents that score less are of poor quality.
 LEAST_QUALITY = 0.3
+#: Hosts, with the start of the path, whose pages are wanted or unwanted.
+ALLOWED = ["org/", "com/fr/"]
+BLOCKED = ["example.org/es/", "example.org/en/1", "com/de/"]
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -72,3 +86,23 @@ def tokenised_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str |
     docs = _table(spark, data_dir, "documents")
     files = token_files.write_token_files(spark, docs, tokenizer_file(tokenizer_dir), end_id=2)
     return token_files.read_token_files(files)
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's url is allowed or blocked, by rule or by the links of its host."""
+    return url_filter.judge_urls(spark, _table(spark, data_dir, "pages"), ALLOWED, BLOCKED)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each page."""
+    return html_text.extract_main_text(_table(spark, data_dir, "pages"))
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many near duplicates each vector has, and the group they form."""
+    return lattice_dedup.near_vectors(spark, _table(spark, data_dir, "embeddings"), cosine=0.9)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of documents that other documents repeat."""
+    return passage_dedup.repeated_passages(spark, _table(spark, data_dir, "documents"))
