@@ -170,5 +170,6 @@ def read_token_files(files: DataFrame) -> DataFrame:
                         {"doc_id": file.doc_ids, "start": starts, "n_tokens": sizes, "ids_crc32": crcs}
                     )
 
-    spread = files.select("path", "start").repartition("path")
+    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = files.select("path", "start").repartition(tasks, "path")
     return spread.mapInPandas(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
