@@ -49,7 +49,7 @@ def flag(c: str | Column, values: Iterable[str]) -> Column:
 def band_lower_bound(c: str | Column) -> Column:
     """Lower bound of a band written '[a-b)', or NULL when the text has another form."""
     c = F.col(c) if isinstance(c, str) else c
-    pattern = r"^\[([0-9]+)-([0-9]+)\)$"
+    pattern = r"\A\[([0-9]+)-([0-9]+)\)\z"
     return F.when(c.rlike(pattern), F.regexp_extract(c, pattern, 1).try_cast("bigint"))
 
 
@@ -67,7 +67,7 @@ def diagnosis_number(c: str | Column) -> Column:
     """The number before any '.' of an ICD-9 code when that text is all digits, else NULL."""
     c = F.col(c) if isinstance(c, str) else c
     head = F.substring_index(c, ".", 1)
-    return F.when(head.rlike("^[0-9]+$"), head.try_cast("decimal(38,0)"))
+    return F.when(head.rlike(r"\A[0-9]+\z"), head.try_cast("decimal(38,0)"))
 
 
 def diagnosis_category(c: str | Column, categories=schema.DIAGNOSIS_CATEGORIES) -> Column:
@@ -91,10 +91,10 @@ def round_half_up_mean(total: Column, n: Column, digits: int = 2) -> Column:
     the halfway cases exact: floor((2 * 10^d * total + n) / (2n)) / 10^d.
     """
     scale = 10**digits
-    num = F.lit(2 * scale).cast("decimal(38,0)") * total.cast("decimal(38,0)") + n
-    return F.when(
-        n > 0, F.floor(num / (F.lit(2) * n).cast("decimal(38,0)")).cast("double") / F.lit(scale)
-    )
+    num = F.lit(2 * scale).cast("decimal(10,0)") * total.cast("decimal(20,0)") + n.cast("decimal(20,0)")
+    den = (F.lit(2) * n).cast("decimal(20,0)")
+    # Decimal division rounds its result, so only a multiple of the divisor is divided.
+    return F.when(n > 0, ((num - num % den) / den).cast("double") / F.lit(scale))
 
 
 def rate(part: Column, whole: Column) -> Column:

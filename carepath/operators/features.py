@@ -78,7 +78,8 @@ def prepare(encounters: DataFrame, whole_rows: bool = False) -> DataFrame:
     (see ``cleaning.drop_repeats``).
     """
     rows = cleaning.drop_repeats(encounters) if whole_rows else cleaning.dedupe(encounters)
-    return derive(clean(rows)).select(*schema.PREPARED_COLUMNS)
+    rows = derive(clean(rows))
+    return rows.select(*[c for c in schema.PREPARED_COLUMNS if c in rows.columns])
 
 
 def index_category(df: DataFrame, c: str, out: str | None = None) -> DataFrame:

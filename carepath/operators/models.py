@@ -131,14 +131,16 @@ def attribute_importance(df: DataFrame, label: str, seed: int = 11) -> DataFrame
     """Random-forest impurity importance per attribute, largest first, with its rank."""
     categorical = CATEGORICAL_FEATURES
     inputs = [*NUMERIC_FEATURES, *[f"{c}_idx" for c in categorical]]
-    forest = RandomForestClassifier(
-        featuresCol="features", labelCol=label, numTrees=24, maxDepth=7, maxBins=64, seed=seed
-    )
     with cached(model_inputs(df, keep=(label,))) as rows:
-        model = Pipeline(
-            stages=[*_indexers(categorical), VectorAssembler(inputCols=inputs, outputCol="features"), forest]
-        ).fit(rows)
-    weights = model.stages[-1].featureImportances.toArray().tolist()
+        indexed = Pipeline(stages=_indexers(categorical)).fit(rows)
+        levels = [len(labels) for stage in indexed.stages for labels in stage.labelsArray]
+        forest = RandomForestClassifier(
+            featuresCol="features", labelCol=label, numTrees=24, maxDepth=7, seed=seed,
+            maxBins=max(64, *[n + 1 for n in levels]),  # a bin for every level, and one for unseen ones
+        )
+        assembler = VectorAssembler(inputCols=inputs, outputCol="features")
+        model = forest.fit(assembler.transform(indexed.transform(rows)))
+    weights = model.featureImportances.toArray().tolist()
     names = [*NUMERIC_FEATURES, *categorical]
     spark = df.sparkSession
     table = spark.createDataFrame(

@@ -70,6 +70,9 @@ def chi_square(df: DataFrame, features: Sequence[str], label: str) -> DataFrame:
         F.when(dof == 0, F.lit(0.0)).otherwise(F.col("statistic")).alias("statistic"),
         dof.alias("degrees_of_freedom"),
     )
+    # A feature without any value has a row too: nothing speaks against independence.
+    names = df.sparkSession.range(1).select(F.explode(F.array(*[F.lit(c) for c in features])).alias("feature"))
+    out = names.join(out, "feature", "left").fillna({"statistic": 0.0, "degrees_of_freedom": 0})
     return out.withColumn("p_value", chi2_p_value(F.col("statistic"), F.col("degrees_of_freedom")))
 
 

@@ -68,22 +68,25 @@ def upsert_encounter_extracts(
     The table lives at ``out_dir``/encounters with each row's version key. If it
     exists the landed lines are merged into it; otherwise it starts from the
     bulk extract. Merging the same lines again changes nothing, and merging
-    later lines gives the same table as one merge of all lines. The merged rows
-    are checkpointed before they replace the stored table they were read from.
+    later lines gives the same table as one merge of all lines. Every merge writes
+    a new version of the table, ``encounters/v1`` and so on, and the highest
+    complete one counts: a run that stops midway leaves the version before it in place.
     """
     out = run_dir(spark, "upsert_encounter_extracts", out_dir)
     parsed = parsed_lines(spark, data_dir)
     paths = store_parsed(parsed, out)
     valid = spark.read.parquet(paths["parsed"]).where(F.col("status") == "valid")
-    table_path = f"{out}/encounters"
-    if files.path_exists(spark, f"{table_path}/_SUCCESS"):
-        stored = spark.read.parquet(table_path)
+    version = 0
+    while files.path_exists(spark, f"{out}/encounters/v{version + 1}/_SUCCESS"):
+        version += 1
+    if version:
+        stored = spark.read.parquet(f"{out}/encounters/v{version}")
         versions = merge.stored_versions(stored).unionByName(merge.line_versions(valid))
-        table = merge.latest(versions, keep_version=True).checkpoint(eager=True)
+        table = merge.latest(versions, keep_version=True)
     else:
         table = merged_encounters(load_encounters(spark, data_dir), valid, keep_version=True)
-    files.write_parquet(table, table_path)
-    return spark.read.parquet(table_path).select(*S.ENCOUNTER_COLUMNS)
+    path = files.write_parquet(table, f"{out}/encounters/v{version + 1}")
+    return spark.read.parquet(path).select(*S.ENCOUNTER_COLUMNS)
 
 
 AS_OF_DEFAULT = datetime(2026, 7, 1, tzinfo=timezone.utc)

@@ -3,26 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from carepath import schema as S
-from carepath.operators import features, stats
+from carepath.operators import stats
 from carepath.plans.prepare import PREPARED_SQL, prepared_rows
 
 
 def insulin_chi_square_of(prepared: DataFrame) -> DataFrame:
-    """Pearson test between insulin level and readmission flag (Spark ML's test).
-
-    Rows with a NULL insulin level are dropped; the levels are indexed (most
-    frequent first), packed into a vector and tested against the flag.
-    """
-    rows = prepared.select("insulin", "readmission_flag").where(
-        F.col("insulin").isNotNull()
-    )
-    indexed = features.index_category(rows, "insulin", "insulin_index")
-    assembled = stats.assemble(indexed, ["insulin_index"], "features")
-    labelled = assembled.select("features", F.col("readmission_flag").cast("double").alias("label"))
-    return stats.chi_square_test(labelled, "features", "label", ["insulin"])
+    """Pearson test between insulin level and readmission flag; rows with a NULL level are dropped."""
+    return stats.chi_square(prepared, ["insulin"], "readmission_flag")
 
 
 def insulin_readmission_chi_square(spark: SparkSession, data_dir: str) -> DataFrame:

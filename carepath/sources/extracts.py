@@ -19,11 +19,12 @@ from carepath import schema as S
 POSITION = ("file_name", "received_at", "line_number")
 DELIVERY = ("file_name", "received_at")
 
-# One field after its leading comma: a double-quoted run (inner quotes doubled) or text
-# up to the next comma. The line is matched with a comma put in front, so every
-# match consumes at least that comma and an empty first field is not skipped.
-FIELD_PATTERN = r',("(?:[^"]|"")*"|[^,]*)'
-INTEGER_PATTERN = r"^-?[0-9]+$"
+# One field after its leading comma: text up to the next comma outside double quotes. The
+# possessive quantifiers keep the match from recursing, whatever the field's length. The line is
+# matched with a comma put in front, so every match consumes at least that comma and an empty
+# first field is not skipped.
+FIELD_PATTERN = r',((?:[^",]++|"(?:[^"]++|"")*+(?:"|\z))*+)'
+INTEGER_PATTERN = r"\A-?[0-9]+\z"
 
 REASONS = ("bad_header", "field_count", "missing_encounter_id", "bad_integer")
 
@@ -48,8 +49,9 @@ def stored_lines(lines: DataFrame) -> DataFrame:
 
 
 def _unquote(f: Column) -> Column:
-    quoted = f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)
     inner = F.substring(f, F.lit(2), F.length(f) - 2)
+    lone = F.replace(inner, F.lit('""'), F.lit("")).contains('"')  # the quotes don't enclose the whole field
+    quoted = f.startswith('"') & f.endswith('"') & (F.length(f) >= 2) & ~lone
     value = F.when(quoted, F.regexp_replace(inner, '""', '"')).otherwise(f)
     return F.when(value == "", F.lit(None).cast("string")).otherwise(value)
 

@@ -17,5 +17,6 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def load_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bulk encounter extract, columns in schema order."""
-    return load(spark, data_dir, "encounters").select(*schema.ENCOUNTER_COLUMNS)
+    """The bulk encounter extract, columns in schema order; older extracts lack some."""
+    rows = load(spark, data_dir, "encounters")
+    return rows.select(*[c for c in schema.ENCOUNTER_COLUMNS if c in rows.columns])

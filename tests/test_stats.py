@@ -44,7 +44,8 @@ def test_single_level(spark):
 def test_nulls_are_left_out_per_feature(spark):
     df = _table(spark, {"a": [10, 20], "b": [20, 10]}).withColumn("other", F.lit(None).cast("string"))
     out = {r["feature"]: r for r in stats.chi_square(df, ["level", "other"], "flag").collect()}
-    assert set(out) == {"level"}
+    assert set(out) == {"level", "other"}
+    assert tuple(out["other"]) == ("other", 0.0, 0, 1.0)  # no value speaks against independence
 
 
 def test_matches_brute_force_and_spark_ml(spark):
