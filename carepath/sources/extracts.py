@@ -112,15 +112,16 @@ def _line_checks(data: DataFrame) -> DataFrame:
     )
 
 
-def parse(lines: DataFrame) -> DataFrame:
+def parse(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Every distinct data line with its typed encounter columns and a ``reason``.
 
     ``reason`` is NULL for a valid line, else the first failed check of
     bad_header, field_count, missing_encounter_id, bad_integer. Header lines
     (line_number 1) are not returned; typed columns are NULL on invalid lines.
+    ``headers`` holds the ``delivery_headers`` where ``lines`` may lack some.
     """
     stored = stored_lines(lines)
-    headers = delivery_headers(stored)
+    headers = delivery_headers(stored) if headers is None else headers
     data = _line_checks(_strip_cr(stored.where(F.col("line_number") > 1)))
     joined = data.join(headers, list(DELIVERY), "left")
     header_ok = F.coalesce(F.col("header_ok"), F.lit(False))

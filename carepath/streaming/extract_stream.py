@@ -1,30 +1,26 @@
 """Structured Streaming over landed extract lines.
 
 Landed files arrive in a landing folder as Parquet with the ``extract_lines``
-columns, one file per delivery (a file lands whole, so a delivery's header and
-its data lines are always in the same micro-batch). Each job is a
-``foreachBatch`` sink run with a checkpoint location; stopping and restarting
-resumes after the last committed batch.
+columns. A delivery's header and its data lines may come in different
+micro-batches, in either order. Each job is a ``foreachBatch`` sink run with a
+checkpoint location; stopping and restarting resumes after the last committed batch.
 
-Replays are harmless by construction:
+Stops and replays are harmless by construction:
 
 * the encounter table is stored bucketed by ``pmod(xxhash64(encounter_id), B)``;
   a batch re-merges only the buckets it touches, with the latest-version rule
   (a max over version keys does not care how often or in what order a version
-  is seen), and overwrites just those bucket partitions;
-* per-batch side outputs (quarantine, parsed positions) are written to
+  is seen), writes them to new folders and then switches to these;
+* per-batch outputs (headers, waiting lines, quarantine, parsed positions) are written to
   partitions named by the batch id, so a replayed batch replaces its own output;
 * aggregates are recomputed from stored state for the keys a batch touched
   (buckets, days, weeks), never accumulated by adding deltas.
-
-The merged rows of a batch are cut from their lineage with ``checkpoint()``
-(written to the session's checkpoint folder) before they overwrite the
-partitions they were read from.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Collection
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,6 +43,11 @@ EXTRACT_LINE_SCHEMA = T.StructType(
     ]
 )
 
+_BATCH_LINE_SCHEMA = T.StructType([*EXTRACT_LINE_SCHEMA, T.StructField("batch_id", T.LongType())])
+_QUARANTINE_SCHEMA = "file_name string, line_number int, received_at timestamp, line string, reason string"
+_STATE_SCHEMA = "bucket int, rows_in string, counts_in string"
+_COUNTS_SCHEMA = "diag_1_category string, total_cases bigint, readmitted_cases bigint"
+
 # Bucket sizing: enough buckets that one holds about this many encounters, at least the minimum.
 ROWS_PER_BUCKET = 2_000_000
 MIN_BUCKETS = 16
@@ -83,10 +84,91 @@ def _dynamic_overwrite(df: DataFrame, path: str, partition_by: list[str]) -> Non
     )
 
 
+def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Store what a micro-batch gives; a replay replaces it."""
+    _dynamic_overwrite(df.withColumn("batch_id", F.lit(batch_id).cast("bigint")), path, ["batch_id"])
+
+
+def _write_buckets(df: DataFrame, path: str) -> dict[int, str]:
+    """Write rows to a new folder per bucket; returns the name of the write for each bucket."""
+    write = f"w{uuid.uuid4().hex}"
+    df.write.partitionBy("bucket").parquet(f"{path}/write={write}")
+    names = files.folder_names(df.sparkSession, f"{path}/write={write}")
+    return {int(n.removeprefix("bucket=")): write for n in names if n.startswith("bucket=")}
+
+
 def bucket_of(c: str, buckets: int) -> F.Column:
     return F.pmod(F.xxhash64(F.col(c)), F.lit(buckets)).cast("int")
 
 
+class DeliveryLog:
+    """Headers, waiting lines and quarantine of the landed deliveries.
+
+    A data line whose delivery has no header yet counts as ``bad_header`` and waits; when the
+    header comes, the line is checked again.
+    """
+
+    def __init__(self, root: str):
+        self.headers = f"{root}/headers"
+        self.waiting = f"{root}/waiting"
+        self.quarantine = f"{root}/quarantine"
+
+    def _known_headers(self, spark: SparkSession) -> DataFrame:
+        lines = spark.read.schema(_BATCH_LINE_SCHEMA).parquet(self.headers)
+        return X.delivery_headers(X.stored_lines(lines))
+
+    def parse(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The batch's data lines as ``extracts.parse`` gives them, with the earlier lines whose
+        header this batch brings."""
+        spark = batch.sparkSession
+        heads = batch.where(F.col("line_number") == 1)
+        data = batch.where(F.col("line_number") > 1)
+        _write_batch(heads, self.headers, batch_id)
+        known = self._known_headers(spark)
+        _write_batch(data.join(known, list(X.DELIVERY), "left_anti"), self.waiting, batch_id)
+        waited = (
+            spark.read.schema(_BATCH_LINE_SCHEMA).parquet(self.waiting)
+            .where(F.col("batch_id") != batch_id)
+            .drop("batch_id")
+            .join(heads.select(*X.DELIVERY), list(X.DELIVERY), "left_semi")
+        )
+        return X.parse(data.unionByName(waited), known)
+
+    def store_invalid(self, parsed: DataFrame, batch_id: int) -> None:
+        _write_batch(X.invalid_lines(parsed), self.quarantine, batch_id)
+
+    def quarantined(self, spark: SparkSession) -> DataFrame:
+        """Every invalid line landed so far, once, with the first reason it fails."""
+        rows = spark.read.schema(_QUARANTINE_SCHEMA).parquet(self.quarantine)
+        good = self._known_headers(spark).where("header_ok")
+        still_bad = (F.col("reason") != "bad_header") | F.col("header_ok").isNull()
+        return (
+            rows.join(good, list(X.DELIVERY), "left")
+            .where(still_bad)
+            .select(*X.QUARANTINE_COLUMNS)
+            .dropDuplicates(list(X.POSITION))
+        )
+
+    def quarantine_summary(self, spark: SparkSession) -> DataFrame:
+        """Quarantined lines per sending system (second part of the file's path) and reason."""
+        system = F.get(F.split("file_name", "/"), F.lit(1)).alias("system")
+        return self.quarantined(spark).groupBy(system, "reason").agg(F.count(F.lit(1)).alias("lines"))
+
+
+def stream_quarantine(
+    spark: SparkSession, landing_dir: str, root: str, files_per_trigger: int | None = None
+) -> DeliveryLog:
+    """Bring the quarantine at ``root`` up to date with everything landed so far."""
+    log = DeliveryLog(root.rstrip("/"))
+    run_until_caught_up(
+        landed_lines(spark, landing_dir, files_per_trigger),
+        lambda batch, batch_id: log.store_invalid(log.parse(batch, batch_id), batch_id),
+        f"{root}/_checkpoint",
+        "quarantine",
+    )
+    return log
+
+
 # ---------------------------------------------------------------------------
 # The merged encounter table, kept current by a stream.
 
@@ -94,43 +176,81 @@ def bucket_of(c: str, buckets: int) -> F.Column:
 class EncounterTable:
     """Merged encounter table (50 columns + version key) bucketed by encounter_id.
 
+    Every write goes to a new folder, and a small state table written after it names the folder
+    that holds each bucket. The latest complete state counts, so a run that stops midway leaves
+    the table as it was. Replaced folders stay, for readers that still use them.
+
     With ``diagnosis_rates`` a per-bucket count of rows and readmissions by
-    primary diagnosis category is kept beside it, recomputed for every bucket a
-    batch touches.
+    primary diagnosis category is kept beside it, for every bucket that has none yet.
     """
 
     def __init__(self, root: str, buckets: int | None = None, diagnosis_rates: bool = False):
         self.root = root.rstrip("/")
         self.table = f"{self.root}/encounters"
         self.rates = f"{self.root}/diagnosis_counts"
-        self.quarantine = f"{self.root}/quarantine"
-        self.layout = f"{self.root}/layout"
+        self.states = f"{self.root}/states"
+        self.log = DeliveryLog(self.root)
         self.buckets = buckets
         self.diagnosis_rates = diagnosis_rates
+        # Per bucket, the writes that hold its rows and its counts.
+        self.rows_in: dict[int, str | None] = {}
+        self.counts_in: dict[int, str | None] = {}
+
+    def _restore(self, spark: SparkSession) -> bool:
+        """Take up the latest complete state; False where there is none."""
+        for number in sorted(map(int, files.folder_names(spark, self.states)), reverse=True):
+            if files.path_exists(spark, f"{self.states}/{number}/_SUCCESS"):
+                state = spark.read.schema(_STATE_SCHEMA).parquet(f"{self.states}/{number}").collect()
+                self.rows_in = {r["bucket"]: r["rows_in"] for r in state}
+                self.counts_in = {r["bucket"]: r["counts_in"] for r in state}
+                self.buckets = len(state)
+                return True
+        return False
+
+    def _switch(self, spark: SparkSession) -> None:
+        """Count missing diagnosis figures, then make the current folders the table's state."""
+        missing = [b for b, w in self.rows_in.items() if w and not self.counts_in.get(b)]
+        if self.diagnosis_rates and missing:
+            counts = self._bucket_counts(self._read(spark, self.table, self.rows_in, missing))
+            self.counts_in |= _write_buckets(counts, self.rates)
+        rows = [(b, self.rows_in.get(b), self.counts_in.get(b)) for b in range(self.buckets)]
+        number = max(map(int, files.folder_names(spark, self.states)), default=0) + 1
+        state = spark.createDataFrame(rows, _STATE_SCHEMA).coalesce(1)
+        state.write.parquet(f"{self.states}/{number}")
+
+    def _store(self, rows: DataFrame) -> None:
+        written = _write_buckets(
+            rows.withColumn("bucket", bucket_of("encounter_id", self.buckets)), self.table
+        )
+        self.rows_in |= written
+        self.counts_in |= dict.fromkeys(written)
+        self._switch(rows.sparkSession)
+
+    @staticmethod
+    def _read(
+        spark: SparkSession, path: str, writes: dict[int, str | None], buckets: Collection[int]
+    ) -> DataFrame | None:
+        """The given buckets; None when all of them are empty."""
+        found = [f"{path}/write={writes[b]}/bucket={b}" for b in buckets if writes.get(b)]
+        return spark.read.option("basePath", path).parquet(*found) if found else None
 
     def bootstrap(self, encounters: DataFrame) -> None:
         """Start from the bulk extract (one row per encounter) unless the table exists.
 
         The bucket count is fixed here, sized to the bulk extract unless given,
-        and stored beside the table so every later run uses the same layout.
+        and every later run uses the same layout.
         """
         spark = encounters.sparkSession
-        if files.path_exists(spark, f"{self.table}/_SUCCESS"):
-            self.buckets = spark.read.parquet(self.layout).first()["buckets"]
+        if self._restore(spark):
+            uncounted = any(w and not self.counts_in.get(b) for b, w in self.rows_in.items())
+            if self.diagnosis_rates and uncounted:
+                self._switch(spark)
             return
         rows = merge.latest(merge.bulk_versions(encounters), keep_version=True)
         if self.buckets is None:
-            staged = rows.checkpoint(eager=True)
-            self.buckets = max(MIN_BUCKETS, -(-staged.count() // ROWS_PER_BUCKET))
-            rows = staged
-        spark.createDataFrame([(self.buckets,)], "buckets int").write.mode("overwrite").parquet(
-            self.layout
-        )
-        rows = rows.withColumn("bucket", bucket_of("encounter_id", self.buckets))
-        rows.write.mode("overwrite").partitionBy("bucket").parquet(self.table)
-        if self.diagnosis_rates:
-            stored = spark.read.parquet(self.table)
-            _dynamic_overwrite(self._bucket_counts(stored), self.rates, ["bucket"])
+            rows = rows.checkpoint(eager=True)
+            self.buckets = max(MIN_BUCKETS, -(-rows.count() // ROWS_PER_BUCKET))
+        self._store(rows)
 
     def _bucket_counts(self, rows: DataFrame) -> DataFrame:
         prepared = features.derive(features.clean(rows.select("bucket", *S.ENCOUNTER_COLUMNS)))
@@ -142,37 +262,33 @@ class EncounterTable:
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """foreachBatch sink: quarantine invalid lines, merge valid ones into touched buckets."""
         spark = batch.sparkSession
-        parsed = X.parse(batch).persist()
+        parsed = self.log.parse(batch, batch_id).persist()
         try:
-            invalid = X.invalid_lines(parsed).withColumn("batch_id", F.lit(batch_id))
-            _dynamic_overwrite(invalid, self.quarantine, ["batch_id"])
-            valid = X.valid_lines(parsed)
-            incoming = merge.latest(merge.line_versions(valid), keep_version=True).withColumn(
-                "bucket", bucket_of("encounter_id", self.buckets)
-            )
-            touched = [r["bucket"] for r in incoming.select("bucket").distinct().collect()]
+            self.log.store_invalid(parsed, batch_id)
+            versions = merge.line_versions(X.valid_lines(parsed))
+            bucket = bucket_of("encounter_id", self.buckets).alias("bucket")
+            touched = [r["bucket"] for r in versions.select(bucket).distinct().collect()]
             if not touched:
                 return
-            current = spark.read.parquet(self.table).where(F.col("bucket").isin(touched))
-            versions = merge.stored_versions(current).unionByName(
-                merge.stored_versions(incoming)
-            )
-            merged = (
-                merge.latest(versions, keep_version=True)
-                .withColumn("bucket", bucket_of("encounter_id", self.buckets))
-                .checkpoint(eager=True)
-            )
-            _dynamic_overwrite(merged, self.table, ["bucket"])
-            if self.diagnosis_rates:
-                _dynamic_overwrite(self._bucket_counts(merged), self.rates, ["bucket"])
+            current = self._read(spark, self.table, self.rows_in, touched)
+            if current is not None:
+                versions = versions.unionByName(merge.stored_versions(current))
+            self._store(merge.latest(versions, keep_version=True))
         finally:
             parsed.unpersist()
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.table).select(*S.ENCOUNTER_COLUMNS)
+        self._restore(spark)
+        rows = self._read(spark, self.table, self.rows_in, self.rows_in)
+        if rows is None:
+            return spark.createDataFrame([], S.ENCOUNTER_SCHEMA)
+        return rows.select(*S.ENCOUNTER_COLUMNS)
 
     def readmission_rate_by_diagnosis(self, spark: SparkSession) -> DataFrame:
-        counts = spark.read.parquet(self.rates)
+        self._restore(spark)
+        counts = self._read(spark, self.rates, self.counts_in, self.counts_in)
+        if counts is None:
+            counts = spark.createDataFrame([], _COUNTS_SCHEMA)
         out = counts.groupBy("diag_1_category").agg(
             F.sum("total_cases").cast("bigint").alias("total_cases"),
             F.sum("readmitted_cases").cast("bigint").alias("readmitted_cases"),
@@ -196,7 +312,7 @@ def stream_encounter_upserts(
 
     Call again after more files land: the stream resumes from its checkpoint.
     """
-    shared_dir(spark)  # micro-batches checkpoint their merged rows there
+    shared_dir(spark)  # the bulk rows are checkpointed there
     table = EncounterTable(root, buckets, diagnosis_rates)
     table.bootstrap(encounters)
     run_until_caught_up(
@@ -246,6 +362,7 @@ class LineLedger:
 
     def __init__(self, root: str):
         self.root = root.rstrip("/")
+        self.log = DeliveryLog(self.root)
         self.positions = f"{self.root}/positions"
         self.daily = f"{self.root}/volume_by_day"
         self.weekly = f"{self.root}/readmission_by_week"
@@ -258,7 +375,7 @@ class LineLedger:
             F.lit(None).cast("bigint").alias("encounter_id"),
             F.lit(None).cast("string").alias("readmitted"),
         )
-        parsed = X.parse(batch)
+        parsed = self.log.parse(batch, batch_id)
         data = parsed.select(
             *X.POSITION, "extracted_at",
             F.when(F.col("reason").isNull(), "valid").otherwise("invalid").alias("kind"),
@@ -278,15 +395,21 @@ class LineLedger:
         touched_days = ledger.where(F.col("day").isin(days))
         _dynamic_overwrite(self._daily(touched_days), self.daily, ["day"])
         weeks = sorted({_monday_of(d) for d in days})
-        week_days = ledger.where(
-            F.col("day").between(min(weeks), max(weeks) + timedelta(days=6))
-        ).withColumn("week", extraction_week_date(F.col("extracted_at")))
-        week_rows = week_days.where(F.col("week").isin(weeks))
+        week_days = [w + timedelta(days=d) for w in weeks for d in range(7)]
+        week_rows = ledger.where(F.col("day").isin(week_days)).withColumn(
+            "week", extraction_week_date(F.col("extracted_at"))
+        )
         _dynamic_overwrite(self._weekly(week_rows), self.weekly, ["week"])
 
+    @staticmethod
+    def _latest(rows: DataFrame, period: str) -> DataFrame:
+        """Each position once, as the last batch that checked it found it."""
+        found = F.max_by(F.struct("kind", "encounter_id", "readmitted"), "batch_id").alias("found")
+        return rows.groupBy(period, *X.POSITION).agg(found).select(period, *X.POSITION, "found.*")
+
     @staticmethod
     def _daily(rows: DataFrame) -> DataFrame:
-        positions = rows.dropDuplicates(list(X.POSITION))
+        positions = LineLedger._latest(rows, "day")
         return positions.groupBy("day").agg(
             F.countDistinct("file_name").alias("files"),
             F.countDistinct("file_name", "received_at").alias("deliveries"),
@@ -296,7 +419,7 @@ class LineLedger:
 
     @staticmethod
     def _weekly(rows: DataFrame) -> DataFrame:
-        versions = rows.where(F.col("kind") == "valid").dropDuplicates(list(X.POSITION))
+        versions = LineLedger._latest(rows, "week").where(F.col("kind") == "valid")
         out = versions.groupBy("week").agg(
             F.count(F.lit(1)).alias("versions"),
             F.countDistinct("encounter_id").alias("encounters"),

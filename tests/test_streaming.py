@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from datetime import datetime, timedelta, timezone
 
+import pytest
 from pyspark.sql import functions as F
 
 from carepath import schema as S
@@ -79,3 +80,43 @@ def test_week_and_day_are_utc_in_any_session_time_zone(spark):
             assert r["w"] == datetime(2026, 5, 4, tzinfo=timezone.utc).timestamp()
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_header_and_lines_in_different_batches(spark, scratch):
+    # Made-up deliveries: one header lands last, one never.
+    whole = _delivery(spark, "feed/a/1.csv", [_row(eid="2", readmitted="<30"), _row(eid="x")], 1)
+    headless = _delivery(spark, "feed/b/2.csv", [_row(eid="7")], 2).where("line_number > 1")
+    table = XS.EncounterTable(os.path.join(scratch, "t"), buckets=4)
+    ledger = XS.LineLedger(os.path.join(scratch, "l"))
+    table.bootstrap(_bulk(spark))
+    for i, batch in enumerate([whole.where("line_number > 1").unionByName(headless), whole.where("line_number = 1")]):
+        table.apply(batch, i)
+        ledger.apply(batch, i)
+    states = {r["encounter_id"]: r["readmitted"] for r in table.read(spark).collect()}
+    assert states[2] == "<30" and 7 not in states
+    found = {(r["system"], r["reason"], r["lines"]) for r in table.log.quarantine_summary(spark).collect()}
+    assert found == {("a", "bad_integer", 1), ("b", "bad_header", 1)}
+    day = ledger.volume_by_day(spark).first()
+    assert (day["valid_lines"], day["invalid_lines"], day["deliveries"]) == (1, 2, 2)
+
+
+def test_a_stopped_write_leaves_the_table_as_it_was(spark, scratch, monkeypatch):
+    d1 = _delivery(spark, "feed/1.csv", [_row(eid="3", readmitted="<30")], 1)
+    root = os.path.join(scratch, "t")
+    table = XS.EncounterTable(root, buckets=4)
+    table.bootstrap(_bulk(spark))
+    before = _rows(table.read(spark))
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m:
+        m.setattr(XS.EncounterTable, "_switch", stop)
+        with pytest.raises(RuntimeError):
+            table.apply(d1, 0)
+    resumed = XS.EncounterTable(root, diagnosis_rates=True)
+    assert _rows(resumed.read(spark)) == before
+    resumed.bootstrap(_bulk(spark))  # counts were never kept before: all encounters are counted now
+    assert sum(r["total_cases"] for r in resumed.readmission_rate_by_diagnosis(spark).collect()) == 5
+    resumed.apply(d1, 0)
+    assert {r["encounter_id"]: r["readmitted"] for r in resumed.read(spark).collect()}[3] == "<30"
