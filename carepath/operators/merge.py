@@ -11,7 +11,7 @@ of the same lines change nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carepath import schema as S
@@ -64,6 +64,27 @@ def latest(versions: DataFrame, keep_version: bool = True) -> DataFrame:
     return merged.select(*cols)
 
 
+def history(versions: DataFrame) -> DataFrame:
+    """The versions of each encounter that changed it, with the time span in which each held.
+
+    Of versions extracted at the same time the greatest counts. One shuffle on encounter_id
+    serves the aggregation and both windows.
+    """
+    row, start = F.col(ROW), F.col("valid_from")
+    states = (
+        versions.repartition("encounter_id")
+        .groupBy("encounter_id", F.col(f"{VERSION}.extracted_at").alias("valid_from"))
+        .agg(F.max_by(row, F.col(VERSION)).alias(ROW))
+    )
+    in_order = Window.partitionBy("encounter_id").orderBy(start.asc_nulls_first())
+    changed = states.withColumn("_same", row.eqNullSafe(F.lag(ROW).over(in_order))).where("not _same")
+    spans = changed.withColumn("valid_to", F.lead(start).over(in_order))
+    return spans.select(
+        *[F.col(f"{ROW}.{c}").alias(c) for c in S.ENCOUNTER_COLUMNS],
+        "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current"),
+    )
+
+
 def label_changes(versions: DataFrame, label: str = "readmitted") -> DataFrame:
     """For encounters with a bulk row: the bulk ``label`` (before) and the winning one (after).
 

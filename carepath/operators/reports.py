@@ -140,6 +140,12 @@ def unpivot(df: DataFrame, ids: Sequence[str], cols: Sequence[str], name: str, v
     )
 
 
+def with_every(df: DataFrame, c: str, values: Sequence, counts: Sequence[str]) -> DataFrame:
+    """One row at least for each of ``values`` in ``c``; where it was missing, ``counts`` are 0."""
+    wanted = df.sparkSession.range(1).select(F.explode(F.array(*[F.lit(v) for v in values])).alias(c))
+    return wanted.join(df, c, "left").fillna(0, list(counts))
+
+
 def ranked_within(df: DataFrame, group: str, order: Sequence[Column], k: int) -> DataFrame:
     """Rows ranked 1.. within each group by ``order``; ranks above k dropped.
 

@@ -89,6 +89,23 @@ def upsert_encounter_extracts(
     return spark.read.parquet(path).select(*S.ENCOUNTER_COLUMNS)
 
 
+def encounter_version_history(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Every version of each encounter with the period in which it held, stored as a table.
+
+    The bulk row holds from the start (``valid_from`` NULL), a landed version from its extraction.
+    A version that changes nothing adds no row.
+    """
+    out = run_dir(spark, "encounter_version_history", out_dir)
+    valid = X.valid_lines(parsed_lines(spark, data_dir))
+    versions = merge.bulk_versions(load_encounters(spark, data_dir)).unionByName(
+        merge.line_versions(valid)
+    )
+    path = files.write_parquet(merge.history(versions), f"{out}/history")
+    return spark.read.parquet(path)
+
+
 AS_OF_DEFAULT = datetime(2026, 7, 1, tzinfo=timezone.utc)
 
 
@@ -268,3 +285,18 @@ t AS (SELECT file_name, CASE WHEN suffix(line, chr(13)) THEN line[1:length(line)
 SELECT line, CAST(count(*) AS BIGINT) AS copies, CAST(count(DISTINCT file_name) AS BIGINT) AS files
 FROM t WHERE line <> '' GROUP BY line HAVING count(*) >= 2
 """
+
+ENCOUNTER_VERSION_HISTORY_SQL = PARSED_LINES_SQL + f"""
+, v AS (
+  SELECT DISTINCT {_COLS}, NULL::TIMESTAMPTZ AS valid_from FROM encounters
+  UNION ALL
+  SELECT * FROM (
+    SELECT {_TYPED}, extracted_at FROM r WHERE reason IS NULL
+    QUALIFY row_number() OVER (PARTITION BY CAST(f[1] AS BIGINT), extracted_at
+      ORDER BY received_at DESC, file_name DESC, line_number DESC) = 1)),
+changed AS (
+  SELECT * FROM v QUALIFY lag(row({_COLS})) OVER (
+    PARTITION BY encounter_id ORDER BY valid_from NULLS FIRST) IS DISTINCT FROM row({_COLS}))
+SELECT *, lead(valid_from) OVER o AS valid_to, lead(valid_from) OVER o IS NULL AS is_current
+FROM changed WINDOW o AS (PARTITION BY encounter_id ORDER BY valid_from NULLS FIRST)
+"""

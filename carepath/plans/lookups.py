@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carepath import schema as S
-from carepath.operators import joins
+from carepath.operators import joins, reports
 from carepath.operators.cache import cached
 from carepath.plans.prepare import PREPARED_SQL, prepared_rows, store_by_age
 from carepath.plans.workspace import run_dir
@@ -76,6 +76,7 @@ def diagnosis_lookup_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum(F.when(F.col("code").isNotNull(), F.col("n")).otherwise(0)).cast("bigint").alias("coded"),
         F.sum(F.when(F.col("_code").isNotNull(), F.col("n")).otherwise(0)).cast("bigint").alias("matched"),
     )
+    out = reports.with_every(out, "position", [1, 2, 3], ["coded", "matched"])
     return out.withColumn(
         "match_share",
         F.when(F.col("coded") > 0, F.col("matched") / F.col("coded")),
@@ -100,21 +101,35 @@ def enrich_all_diagnoses(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def diagnosis_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalog's ``diagnosis_codes``; a catalog without one gets a view of the data folder's."""
+    name = "diagnosis_codes"
+    views = {t.name for t in spark.catalog.listTables() if t.isTemporary}
+    if name in views or not spark.catalog.tableExists(name):
+        files.register_table(load(spark, data_dir, name), name)
+    return files.read_table(spark, name)
+
+
 def catalog_table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Register the diagnosis lookup in the catalog and read it back by name."""
-    files.register_table(load(spark, data_dir, "diagnosis_codes"), "diagnosis_codes")
-    return files.read_table(spark, "diagnosis_codes").select("code", "description")
+    """Read the diagnosis lookup by its name in the catalog."""
+    return diagnosis_table(spark, data_dir).select("code", "description")
 
 
-def senior_partition_scan(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store prepared rows partitioned by age group and read back only the Senior partition."""
-    out = run_dir(spark, "senior_partition_scan", out_dir)
-    path = store_by_age(prepared_rows(spark, data_dir, whole_rows=True), out)
+def senior_rows(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
+    """The Senior partition of the store by age group in the data folder, else of one written to ``out``."""
+    path = f"{data_dir}/prepared_by_age"
+    if not files.path_exists(spark, f"{path}/_SUCCESS"):
+        path = store_by_age(prepared_rows(spark, data_dir, whole_rows=True), out)
     return files.read_parquet(spark, path, where=F.col("age_group") == "Senior").select(
         *S.PREPARED_COLUMNS
     )
 
 
+def senior_partition_scan(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Prepared rows of the Senior age group, from the store partitioned by age group."""
+    return senior_rows(spark, data_dir, run_dir(spark, "senior_partition_scan", out_dir))
+
+
 def enriched_cohort(cohort: DataFrame, lookup: DataFrame) -> DataFrame:
     """Cohort rows left-joined to the lookup on diag_1 = code, compared exactly."""
     return joins.enrich(cohort, lookup.select("code", "description"), "diag_1", "code")
@@ -129,12 +144,8 @@ def senior_cohort_enriched(
     written from it, and so is a one-row summary of the cohort's lookup matches.
     """
     out = run_dir(spark, "senior_cohort_enriched", out_dir)
-    path = store_by_age(prepared_rows(spark, data_dir, whole_rows=True), out)
-    cohort = files.read_parquet(spark, path, where=F.col("age_group") == "Senior").select(
-        *S.PREPARED_COLUMNS
-    )
-    files.register_table(load(spark, data_dir, "diagnosis_codes"), "diagnosis_codes")
-    lookup = files.read_table(spark, "diagnosis_codes")
+    cohort = senior_rows(spark, data_dir, out)
+    lookup = diagnosis_table(spark, data_dir)
     with cached(cohort) as c:
         enriched = enriched_cohort(c, lookup)
         path = files.write_parquet(enriched, f"{out}/senior_enriched")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carepath import schema as S
-from carepath.operators import cleaning, sequences
+from carepath.operators import cleaning
 from carepath.plans.prepare import MARKED_ENCOUNTERS_SQL, PREPARED_SQL, prepared_rows
 from carepath.sources.tables import load_encounters
 
@@ -81,17 +81,16 @@ def readmission_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     An encounter continues the chain of the patient's previous encounter when
     that one was readmitted '<30'; otherwise it starts a chain. Chains of two
-    or more encounters are returned. The chains are found by a range-partitioned
-    scan (``operators.sequences``), so a patient with very many encounters is
-    spread over many tasks rather than gathered in one.
+    or more encounters are returned.
     """
     rows = prepared_rows(spark, data_dir).select(
         "patient_nbr", "encounter_id", "readmitted", "time_in_hospital"
     )
-    labelled = sequences.chain_starts(
-        rows, "patient_nbr", "encounter_id", "readmitted", S.EARLY_READMISSION
-    )
-    chains = labelled.groupBy("patient_nbr", "chain_start").agg(
+    history = Window.partitionBy("patient_nbr").orderBy("encounter_id")
+    continues = F.lag("readmitted").over(history).eqNullSafe(F.lit(S.EARLY_READMISSION))
+    starts_so_far = F.count_if("starts").over(history.rowsBetween(Window.unboundedPreceding, 0))
+    labelled = rows.withColumn("starts", ~continues).withColumn("chain", starts_so_far)
+    chains = labelled.groupBy("patient_nbr", "chain").agg(
         F.min("encounter_id").alias("first_encounter_id"),
         F.max("encounter_id").alias("last_encounter_id"),
         F.count(F.lit(1)).alias("encounters"),

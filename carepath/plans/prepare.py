@@ -18,13 +18,18 @@ from carepath.sources.tables import load_encounters
 
 
 def prepared_rows(spark: SparkSession, data_dir: str, whole_rows: bool = False) -> DataFrame:
-    """Prepared encounter rows of a data folder (lazy; nothing is stored).
+    """Prepared encounter rows of a data folder.
+
+    Where ``prepare_encounters`` has stored them in the folder (``prepared/``), they are read
+    from there. Otherwise the extract is prepared on the fly and nothing is stored.
 
     Pass ``whole_rows=True`` when the job keeps every column (stores, full-row
     scans): repeats are then dropped by a hash aggregate over the whole row.
     Reports that read a few columns keep the default, which column pruning
     narrows to those columns.
     """
+    if files.path_exists(spark, f"{data_dir}/prepared/_SUCCESS"):
+        return spark.read.parquet(f"{data_dir}/prepared").select(*S.PREPARED_COLUMNS)
     return features.prepare(load_encounters(spark, data_dir), whole_rows=whole_rows)
 
 
@@ -50,9 +55,13 @@ def store_by_age(prepared: DataFrame, out_dir: str) -> str:
 
 
 def prepare_encounters(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Clean and derive the encounter extract and store it for all reports."""
+    """Clean and derive the encounter extract and store it for all reports.
+
+    With the data folder as ``out_dir``, every report on that folder reads the stored rows.
+    """
     out = run_dir(spark, "prepare_encounters", out_dir)
-    paths = store_prepared(prepared_rows(spark, data_dir, whole_rows=True), out)
+    prepared = features.prepare(load_encounters(spark, data_dir), whole_rows=True)
+    paths = store_prepared(prepared, out)
     return spark.read.parquet(paths["prepared"]).select(*S.PREPARED_COLUMNS)
 
 

@@ -29,7 +29,8 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("value").cast("bigint").alias("distinct_values"),
         F.max(F.length("value")).cast("int").alias("max_length"),
     )
-    return out
+    counts = ["rows", "nulls", "question_marks", "distinct_values"]
+    return reports.with_every(out, "column_name", S.ENCOUNTER_COLUMNS, counts)
 
 
 def _violation(c: str) -> F.Column:

@@ -109,7 +109,8 @@ def readmission_within_30_days_by_discharge(spark: SparkSession, data_dir: str)
     category report, encounters are counted per code before the lookup join.
     """
     rows = prepared_rows(spark, data_dir).select(
-        "discharge_disposition_id", (F.col("readmitted") == "<30").cast("int").alias("_early")
+        "discharge_disposition_id",
+        F.col("readmitted").eqNullSafe(F.lit("<30")).cast("int").alias("_early"),
     )
     per_code = rows.groupBy("discharge_disposition_id").agg(
         F.count(F.lit(1)).alias("total_cases"), F.sum("_early").alias("early_cases")
@@ -161,15 +162,18 @@ def readmitted_pivot_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def readmission_cube_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Readmission over every subset of (age_group, gender, race), subtotals and total."""
-    out = (
-        prepared_rows(spark, data_dir)
-        .cube("age_group", "gender", "race")
-        .agg(
-            F.grouping_id().cast("int").alias("grouping_id"),
-            F.count(F.lit(1)).alias("total_cases"),
-            F.sum("readmission_flag").cast("bigint").alias("readmitted_cases"),
-        )
+    """Readmission over every subset of (age_group, gender, race), subtotals and total.
+
+    The cube is built over the counts of the finest groups, not over the encounters.
+    """
+    demographics = ["age_group", "gender", "race"]
+    finest = prepared_rows(spark, data_dir).groupBy(*demographics).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("readmission_flag").alias("readmitted_n")
+    )
+    out = finest.cube(*demographics).agg(
+        F.grouping_id().cast("int").alias("grouping_id"),
+        F.sum("n").cast("bigint").alias("total_cases"),
+        F.sum("readmitted_n").cast("bigint").alias("readmitted_cases"),
     )
     return out.withColumn(
         "readmission_rate", C.rate(F.col("readmitted_cases"), F.col("total_cases"))
@@ -196,6 +200,60 @@ def medication_impact_all_drugs(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
+def adjusted_drug_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Odds ratio of readmission with and without each drug, crude and adjusted.
+
+    The adjusted ratio (Mantel-Haenszel) compares patients of the same age group and primary
+    diagnosis category only. A ratio is NULL where its divisor is 0.
+    """
+    strata = ["age_group", "diag_1_category"]
+    long = reports.unpivot(
+        prepared_rows(spark, data_dir), ["readmission_flag", *strata], S.DRUG_COLUMNS, "drug", "level"
+    )
+    taken, back = F.col("level") != "No", F.col("readmission_flag") == 1
+    cells = long.groupBy("drug", *strata).agg(
+        F.count_if(taken & back).cast("double").alias("a"),
+        F.count_if(taken & ~back).cast("double").alias("b"),
+        F.count_if(~taken & back).cast("double").alias("c"),
+        F.count_if(~taken & ~back).cast("double").alias("d"),
+    )
+    a, b, c, d = map(F.col, "abcd")
+    size = F.nullif(a + b + c + d, F.lit(0.0))
+    sums = cells.groupBy("drug").agg(
+        F.sum(a + b).cast("bigint").alias("treated"),
+        F.sum(c + d).cast("bigint").alias("untreated"),
+        (F.sum(a) * F.sum(d)).alias("crude_for"),
+        (F.sum(b) * F.sum(c)).alias("crude_against"),
+        F.sum(a * d / size).alias("adjusted_for"),
+        F.sum(b * c / size).alias("adjusted_against"),
+    )
+    return reports.with_every(sums, "drug", S.DRUG_COLUMNS, ["treated", "untreated"]).select(
+        "drug", "treated", "untreated",
+        C.rate(F.col("crude_for"), F.col("crude_against")).alias("crude_odds_ratio"),
+        C.rate(F.col("adjusted_for"), F.col("adjusted_against")).alias("adjusted_odds_ratio"),
+    )
+
+
+def excess_readmission_by_specialty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observed against expected readmissions per admitting specialty.
+
+    An encounter's expected chance is the readmission rate of all encounters with its age group,
+    primary diagnosis category and admission type.
+    """
+    case = ["age_group", "diag_1_category", "admission_type_desc"]
+    cells = prepared_rows(spark, data_dir).groupBy("medical_specialty", *case).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("readmission_flag").alias("readmitted_n")
+    )
+    chances = cells.groupBy(*case).agg((F.sum("readmitted_n") / F.sum("n")).alias("chance"))
+    same_case = [cells[c].eqNullSafe(chances[c]) for c in case]
+    out = cells.join(chances, same_case).groupBy("medical_specialty").agg(
+        F.sum("n").cast("bigint").alias("total_cases"),
+        F.sum("readmitted_n").cast("bigint").alias("readmitted_cases"),
+        F.sum(F.col("n") * F.col("chance")).alias("expected_cases"),
+    )
+    return out.withColumn("excess_ratio", C.rate(F.col("readmitted_cases"), F.col("expected_cases")))
+
+
 def a1c_group(a1c: str = "a1c_result", change: str = "change"):
     a, ch = F.col(a1c), F.col(change)
     high = a.isin(">7", ">8")
@@ -520,3 +578,25 @@ EXPORT_MEDICATION_IMPACT_SQL = f"""
 SELECT insulin, avg(readmission_flag) AS readmission_rate, avg(time_in_hospital) AS avg_stay_days
 FROM ({PREPARED_SQL}) GROUP BY insulin
 """
+
+ADJUSTED_DRUG_EFFECT_SQL = " UNION ALL ".join(f"""
+SELECT '{drug}' AS drug, CAST(coalesce(sum(a + b), 0) AS BIGINT) AS treated,
+  CAST(coalesce(sum(c + d), 0) AS BIGINT) AS untreated,
+  CAST(sum(a) * sum(d) AS DOUBLE) / nullif(sum(b) * sum(c), 0) AS crude_odds_ratio,
+  sum(a * d / n) / nullif(sum(b * c / n), 0) AS adjusted_odds_ratio
+FROM (SELECT CAST(count(*) AS DOUBLE) AS n,
+    count(*) FILTER ({drug} <> 'No' AND readmission_flag = 1) AS a,
+    count(*) FILTER ({drug} <> 'No' AND readmission_flag = 0) AS b,
+    count(*) FILTER ({drug} = 'No' AND readmission_flag = 1) AS c,
+    count(*) FILTER ({drug} = 'No' AND readmission_flag = 0) AS d
+  FROM ({PREPARED_SQL}) WHERE {drug} IS NOT NULL GROUP BY age_group, diag_1_category)
+""" for drug in S.DRUG_COLUMNS)
+
+EXCESS_READMISSION_BY_SPECIALTY_SQL = f"""
+SELECT medical_specialty, CAST(count(*) AS BIGINT) AS total_cases,
+  CAST(sum(readmission_flag) AS BIGINT) AS readmitted_cases, sum(chance) AS expected_cases,
+  sum(readmission_flag) / nullif(sum(chance), 0) AS excess_ratio
+FROM (SELECT *, avg(readmission_flag) OVER (
+    PARTITION BY age_group, diag_1_category, admission_type_desc) AS chance FROM ({PREPARED_SQL}))
+GROUP BY medical_specialty
+"""

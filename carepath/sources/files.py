@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,16 +25,40 @@ CSV_OPTIONS = {
 }
 
 
+def _narrowest(inferred: T.DataType) -> T.DataType:
+    """Int, bigint, double or string; Spark infers integers beyond bigint as decimals."""
+    if isinstance(inferred, T.DecimalType):
+        return T.DoubleType()
+    return inferred if isinstance(inferred, (T.IntegerType, T.LongType, T.DoubleType)) else T.StringType()
+
+
+def csv_headers(spark: SparkSession, path: str) -> list[list[str]]:
+    """The header of every CSV file at ``path``; only the first line of each is read."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    codecs = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf)
+    headers = []
+    for name in spark.read.text(path).inputFiles():
+        file = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(name))
+        stream, codec = file.getFileSystem(conf).open(file), codecs.getCodec(file)
+        stream = codec.createInputStream(stream) if codec else stream
+        lines = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        try:
+            headers += csv.reader([lines.readLine() or ""])
+        finally:
+            lines.close()
+    return headers
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read CSV with a header; types are inferred unless ``schema`` is given.
 
     Inference picks, per column, the narrowest of int, bigint, double and string
     that holds every non-empty value, at the cost of one extra pass over the file.
     """
-    reader = spark.read.options(**CSV_OPTIONS)
     if schema is None:
-        return reader.option("inferSchema", "true").csv(path)
-    return reader.schema(schema).csv(path)
+        found = spark.read.options(**CSV_OPTIONS).option("inferSchema", "true").csv(path).schema
+        schema = T.StructType([T.StructField(f.name, _narrowest(f.dataType)) for f in found])
+    return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
 
 
 def read_encounters_inferred(spark: SparkSession, path: str) -> DataFrame:
@@ -45,9 +70,12 @@ def read_encounters_inferred(spark: SparkSession, path: str) -> DataFrame:
 def read_encounters(spark: SparkSession, path: str) -> DataFrame:
     """Read an encounter CSV export under the declared 50-column schema.
 
-    The header of every file is checked against the schema's names and order and
-    a mismatch fails the read; a value that does not parse as its type fails it too.
+    A file whose header differs from the schema's names or order in any way fails the read;
+    a value that does not parse as its type fails it too.
     """
+    for header in csv_headers(spark, path):
+        if header and header != list(S.ENCOUNTER_COLUMNS):
+            raise ValueError(f"the header of a file at {path} is not that of the encounter schema: {header}")
     return (
         spark.read.options(**CSV_OPTIONS)
         .option("enforceSchema", "false")

@@ -31,13 +31,14 @@ JOBS = [
         "readmission_cube_demographics", "medication_impact_all_drugs",
         "a1c_testing_by_diagnosis", "visit_history_readmission", "comorbidity_pairs",
         "readmission_rate_wilson_interval", "lab_and_medication_stats",
-        "drug_regimen_patterns", "top_diagnoses_per_specialty",
+        "drug_regimen_patterns", "top_diagnoses_per_specialty", "adjusted_drug_effect",
+        "excess_readmission_by_specialty",
     )
 ] + [
     (extracts, n) for n in (
         "ingest_extract_lines", "quarantine_extract_lines", "upsert_encounter_extracts",
         "encounters_as_of", "readmission_label_corrections", "extract_delivery_report",
-        "duplicate_extract_lines",
+        "duplicate_extract_lines", "encounter_version_history",
     )
 ] + [
     (patients, n) for n in (
