@@ -24,16 +24,20 @@ def _row_struct() -> F.Column:
     return F.struct(*[F.col(c) for c in S.ENCOUNTER_COLUMNS])
 
 
-def bulk_versions(encounters: DataFrame) -> DataFrame:
-    """Bulk rows as versions that lose to every landed line."""
-    version = F.struct(
+def bulk_version() -> F.Column:
+    """The version key of bulk rows, which is less than that of any landed line."""
+    return F.struct(
         F.lit(0).alias("source"),
         F.lit(None).cast("timestamp").alias("extracted_at"),
         F.lit(None).cast("timestamp").alias("received_at"),
         F.lit(None).cast("string").alias("file_name"),
         F.lit(None).cast("int").alias("line_number"),
     )
-    return encounters.select("encounter_id", _row_struct().alias(ROW), version.alias(VERSION))
+
+
+def bulk_versions(encounters: DataFrame) -> DataFrame:
+    """Bulk rows as versions that lose to every landed line."""
+    return encounters.select("encounter_id", _row_struct().alias(ROW), bulk_version().alias(VERSION))
 
 
 def line_versions(lines: DataFrame) -> DataFrame:

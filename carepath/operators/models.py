@@ -90,10 +90,8 @@ def probability_of_positive(scored: DataFrame, out: str = "score") -> DataFrame:
     return scored.withColumn(out, vector_to_array(F.col("probability"))[1])
 
 
-def train_and_score(
-    train: DataFrame, test: DataFrame, label: str, model_path: str | None = None
-) -> tuple[PipelineModel, DataFrame]:
-    """Fit the classifier on ``train`` and score ``test``: encounter_id, score.
+def fit_classifier(train: DataFrame, label: str, model_path: str | None = None) -> PipelineModel:
+    """Fit the classifier on ``train`` and store it if a path is given.
 
     The training columns are cached while the iterative fit reads them.
     """
@@ -101,10 +99,24 @@ def train_and_score(
         model = classifier_pipeline(label).fit(rows)
     if model_path:
         model.write().overwrite().save(model_path)
+    return model
+
+
+def train_and_score(
+    train: DataFrame, test: DataFrame, label: str, model_path: str | None = None
+) -> tuple[PipelineModel, DataFrame]:
+    """Fit the classifier on ``train`` and score ``test``: encounter_id, score."""
+    model = fit_classifier(train, label, model_path)
     scored = probability_of_positive(model.transform(model_inputs(test)))
     return model, scored.select("encounter_id", F.col("score").cast("double"))
 
 
+def score_with_stored(rows: DataFrame, model_path: str, keep: Sequence[str]) -> DataFrame:
+    """The ``keep`` columns of ``rows`` and the score that the model stored at ``model_path`` gives."""
+    scored = PipelineModel.load(model_path).transform(model_inputs(rows, keep=keep))
+    return probability_of_positive(scored).select(*keep, "score")
+
+
 def cluster_profiles(df: DataFrame, k: int = 6, seed: int = 7) -> tuple[PipelineModel, DataFrame]:
     """K-means over standardised utilisation and treatment profiles: encounter_id, cluster."""
     drugs = sum(

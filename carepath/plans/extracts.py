@@ -76,16 +76,44 @@ def upsert_encounter_extracts(
     parsed = parsed_lines(spark, data_dir)
     paths = store_parsed(parsed, out)
     valid = spark.read.parquet(paths["parsed"]).where(F.col("status") == "valid")
-    version = 0
-    while files.path_exists(spark, f"{out}/encounters/v{version + 1}/_SUCCESS"):
-        version += 1
-    if version:
-        stored = spark.read.parquet(f"{out}/encounters/v{version}")
-        versions = merge.stored_versions(stored).unionByName(merge.line_versions(valid))
+    current, following = files.table_versions(spark, f"{out}/encounters")
+    if current:
+        versions = merge.stored_versions(spark.read.parquet(current)).unionByName(merge.line_versions(valid))
         table = merge.latest(versions, keep_version=True)
     else:
         table = merged_encounters(load_encounters(spark, data_dir), valid, keep_version=True)
-    path = files.write_parquet(table, f"{out}/encounters/v{version + 1}")
+    path = files.write_parquet(table, following)
+    return spark.read.parquet(path).select(*S.ENCOUNTER_COLUMNS)
+
+
+def roll_back_merged_table(
+    spark: SparkSession, data_dir: str, table_dir: str, file_name: str, received_at: datetime
+) -> DataFrame:
+    """Put the merged table of ``upsert_encounter_extracts`` back to how it stood after a delivery.
+
+    Deliveries land in order of ``received_at``, then ``file_name``. Only encounters whose current
+    version landed later are worked out again, from the bulk extract and the lines that had landed
+    by then; one known from later deliveries alone goes. The result is a new version of the table
+    in ``table_dir``, to which later merges apply; the version before it stays in place.
+    """
+    current, following = files.table_versions(spark, f"{table_dir}/encounters")
+    if current is None:
+        raise ValueError(f"no merged table in {table_dir}")
+    table = spark.read.parquet(current)
+    last = F.struct(F.lit(received_at).alias("received_at"), F.lit(file_name).alias("file_name"))
+    by_then = F.struct("received_at", "file_name") <= last
+    version = F.col(merge.VERSION)
+    later = (version["source"] == 1) & (
+        F.struct(version["received_at"].alias("received_at"), version["file_name"].alias("file_name")) > last
+    )
+    undone = table.where(later).select("encounter_id")
+    landed = load(spark, data_dir, "extract_lines").where(by_then)
+    restored = merged_encounters(
+        load_encounters(spark, data_dir).join(undone, "encounter_id", "left_semi"),
+        X.valid_lines(X.parse(landed)).join(undone, "encounter_id", "left_semi"),
+        keep_version=True,
+    )
+    path = files.write_parquet(table.where(~later).unionByName(restored), following)
     return spark.read.parquet(path).select(*S.ENCOUNTER_COLUMNS)
 
 

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carepath import schema as S
 from carepath.operators import joins, reports
 from carepath.operators.cache import cached
-from carepath.plans.prepare import PREPARED_SQL, prepared_rows, store_by_age
+from carepath.plans.prepare import PREPARED_SQL, current_store, prepared_rows, store_by_age
 from carepath.plans.workspace import run_dir
 from carepath.sources import files
 from carepath.sources.tables import load
@@ -117,9 +117,7 @@ def catalog_table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def senior_rows(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
     """The Senior partition of the store by age group in the data folder, else of one written to ``out``."""
-    path = f"{data_dir}/prepared_by_age"
-    if not files.path_exists(spark, f"{path}/_SUCCESS"):
-        path = store_by_age(prepared_rows(spark, data_dir, whole_rows=True), out)
+    path = current_store(spark, data_dir) or store_by_age(prepared_rows(spark, data_dir, whole_rows=True), out)
     return files.read_parquet(spark, path, where=F.col("age_group") == "Senior").select(
         *S.PREPARED_COLUMNS
     )
@@ -156,6 +154,31 @@ def senior_cohort_enriched(
     return spark.read.parquet(path).select(*S.PREPARED_COLUMNS, "code", "description")
 
 
+def top_readmission_causes(spark: SparkSession, store_dir: str, table: str = "diagnosis_codes") -> DataFrame:
+    """Primary diagnoses of each age group, ranked by the readmissions they account for.
+
+    Reads the prepared rows stored by age group in ``store_dir`` and the catalog's ``table`` (code,
+    description), both as they stand. Counts come before the lookup, of which a code listed twice
+    gives its smallest description. NULL is an age group and a diagnosis like any other; diagnoses
+    with equally many readmissions share a rank.
+    """
+    store = current_store(spark, store_dir)
+    if store is None:
+        raise ValueError(f"no prepared rows by age group in {store_dir}")
+    causes = spark.read.parquet(store).groupBy("age_group", "diag_1").agg(
+        F.count(F.lit(1)).alias("total_cases"),
+        F.sum("readmission_flag").cast("bigint").alias("readmitted_cases"),
+    )
+    lookup = joins.first_description(files.read_table(spark, table)).withColumnRenamed("code", "diag_1")
+    readmitted, group = F.col("readmitted_cases"), Window.partitionBy("age_group")
+    return causes.join(joins.sized_broadcast(lookup), "diag_1", "left").select(
+        "age_group", "diag_1", "description", "total_cases", "readmitted_cases",
+        (readmitted / F.col("total_cases")).alias("readmission_rate"),
+        F.try_divide(readmitted, F.sum(readmitted).over(group)).alias("readmission_share"),
+        F.rank().over(group.orderBy(readmitted.desc())).cast("bigint").alias("cause_rank"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # DuckDB SQL stating the same results.
 

@@ -21,13 +21,16 @@ def prepared_rows(spark: SparkSession, data_dir: str, whole_rows: bool = False)
     """Prepared encounter rows of a data folder.
 
     Where ``prepare_encounters`` has stored them in the folder (``prepared/``), they are read
-    from there. Otherwise the extract is prepared on the fly and nothing is stored.
+    from there, or from the refreshed store if there is one. Otherwise the extract is prepared on the fly and nothing is stored.
 
     Pass ``whole_rows=True`` when the job keeps every column (stores, full-row
     scans): repeats are then dropped by a hash aggregate over the whole row.
     Reports that read a few columns keep the default, which column pruning
     narrows to those columns.
     """
+    refreshed, _ = files.table_versions(spark, f"{data_dir}/prepared_refreshed")
+    if refreshed:
+        return spark.read.parquet(refreshed).select(*S.PREPARED_COLUMNS)
     if files.path_exists(spark, f"{data_dir}/prepared/_SUCCESS"):
         return spark.read.parquet(f"{data_dir}/prepared").select(*S.PREPARED_COLUMNS)
     return features.prepare(load_encounters(spark, data_dir), whole_rows=whole_rows)
@@ -54,6 +57,14 @@ def store_by_age(prepared: DataFrame, out_dir: str) -> str:
     return files.write_parquet(prepared, f"{out_dir}/prepared_by_age", partition_by=["age_group"])
 
 
+def current_store(spark: SparkSession, store_dir: str) -> str | None:
+    """Path of the prepared rows by age group in ``store_dir``: as last refreshed, else as first
+    stored; None if there are none."""
+    refreshed, _ = files.table_versions(spark, f"{store_dir}/prepared_refreshed")
+    first = f"{store_dir}/prepared_by_age"
+    return refreshed or (first if files.path_exists(spark, f"{first}/_SUCCESS") else None)
+
+
 def prepare_encounters(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean and derive the encounter extract and store it for all reports.
 

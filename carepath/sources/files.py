@@ -136,6 +136,16 @@ def folder_names(spark: SparkSession, path: str) -> list[str]:
     return [f.getPath().getName() for f in fs.listStatus(hpath) if f.isDirectory()] if fs.exists(hpath) else []
 
 
+def table_versions(spark: SparkSession, path: str) -> tuple[str | None, str]:
+    """The newest complete version of the table at ``path`` (None if it has none), and the folder
+    for the next one. Versions are the folders v1, v2 and so on; the number of a write that
+    stopped midway is not used again."""
+    numbers = sorted(int(n[1:]) for n in folder_names(spark, path) if n[:1] == "v" and n[1:].isdigit())
+    done = [n for n in numbers if path_exists(spark, f"{path}/v{n}/_SUCCESS")]
+    following = numbers[-1] + 1 if numbers else 1
+    return (f"{path}/v{done[-1]}" if done else None), f"{path}/v{following}"
+
+
 def read_table(spark: SparkSession, name: str) -> DataFrame:
     """Read a table registered in the catalog by its name."""
     return spark.table(name)
