@@ -47,11 +47,13 @@ def host_links(pages: DataFrame) -> DataFrame:
     return links.groupBy("source", "target").agg(F.count("*").alias("links"))
 
 
-def propagate(spark: SparkSession, links: DataFrame, seeds: DataFrame, most: int = 30, precise: float = 1e-4) -> DataFrame:
+def propagate(spark: SparkSession, links: DataFrame, seeds: DataFrame, precise: float = 1e-4) -> DataFrame:
     """(host, kind, score): personalised PageRank of every host reached from ``seeds``
     (host, kind, score), along the links for kind ``trust`` and against them for ``distrust``.
 
-    It ends when no score changes by more than ``precise``, or after ``most`` passes.
+    Each pass carries what hosts gained in the last one a link further. It ends when no host gains
+    more than ``precise`` of its own score, so neither the number of seeds nor that of links matters,
+    and every host that links lead to is reached.
     """
     one_way = [
         links.select(F.lit("trust").alias("kind"), F.col("source").alias("host"), F.col("target").alias("next"), "links"),
@@ -60,21 +62,16 @@ def propagate(spark: SparkSession, links: DataFrame, seeds: DataFrame, most: int
     steps = one_way[0].union(one_way[1])
     total = steps.groupBy("kind", "host").agg(F.sum("links").alias("total"))
     steps = stored(spark, steps.join(total, ["kind", "host"]).withColumn("share", F.col("links") / F.col("total")), "host_links")
-    seeds = stored(spark, seeds, "seeds")
-    ranks = seeds
-    for _ in range(most):
-        passed = steps.join(ranks, ["kind", "host"]).select(
-            F.col("next").alias("host"), "kind", (F.col("score") * F.col("share") * DAMPING).alias("score")
+    own = (F.col("score") * (1 - DAMPING)).alias("score")
+    ranks = stored(spark, seeds.select("host", "kind", own, own.alias("gain")), "ranks")
+    while not ranks.where(F.col("gain") > precise * F.col("score")).isEmpty():
+        gain = F.col("gain") * F.col("share") * DAMPING
+        passed = steps.join(ranks.where("gain > 0"), ["kind", "host"]).select(
+            F.col("next").alias("host"), "kind", gain.alias("score"), gain.alias("gain")
         )
-        own = seeds.select("host", "kind", (F.col("score") * (1 - DAMPING)).alias("score"))
-        new = stored(spark, own.union(passed).groupBy("host", "kind").agg(F.sum("score").alias("score")), "ranks")
-        change = new.join(ranks.withColumnRenamed("score", "old"), ["host", "kind"], "full").agg(
-            F.max(F.abs(F.coalesce("score", F.lit(0)) - F.coalesce("old", F.lit(0))))
-        )
-        ranks = new
-        if (change.first()[0] or 0) <= precise:
-            break
-    return ranks
+        both = ranks.withColumn("gain", F.lit(0.0)).union(passed)
+        ranks = stored(spark, both.groupBy("host", "kind").agg(F.sum("score").alias("score"), F.sum("gain").alias("gain")), "ranks")
+    return ranks.drop("gain")
 
 
 def judge_urls(spark: SparkSession, pages: DataFrame, allow: list[str], block: list[str]) -> DataFrame:

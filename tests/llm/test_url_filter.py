@@ -58,3 +58,10 @@ def test_links_spread_trust_and_distrust(spark):
     trust, distrust = rank("good.org", edges), rank("bad.evil", [(b, a) for a, b in edges])
     assert got == {h: "block" if h == "bad.evil" or h != "good.org" and distrust[h] > trust[h] else "allow" for h in web}
     assert got["friend.net"] == got["ring.net"] == "block" and got["near.net"] == got["far.net"] == "allow"
+
+
+def test_distrust_spreads_as_far_among_many_seeds(spark):
+    """A made-up web with thousands of hosts that rules judge."""
+    web = {"a.net": "b.net", "b.net": "c.net", "c.net": "0.evil"} | {f"{i}.{end}": "" for i in range(12_000) for end in ("org", "evil")}
+    rows = [(i, f"http://{host}/", f"<a href='http://{to}/'>x</a>" if to else None) for i, (host, to) in enumerate(web.items())]
+    assert [r[4] for r in judge(spark, rows, ["org/"], ["evil/"]) if r[1] in ("a.net", "b.net", "c.net")] == ["block"] * 3
