@@ -28,6 +28,8 @@ FURNITURE = frozenset(
     "audio video menu".split()
 )
 FURNITURE_ROLES = frozenset("navigation banner contentinfo complementary search form dialog alert menu menubar".split())
+#: Elements that may stand in a head. Any other ends it, as text does: its end tag may be left out.
+HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title head html".split())
 #: Words in a class or id that mark furniture.
 FURNITURE_NAMES = re.compile(
     r"(?<![a-z])(ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notices?|alert|popup|modal|overlay|"
@@ -74,6 +76,8 @@ class PageLines(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.tags += 1
+        if self.count["head"] and (tag == "body" or self.open[-1][0] == "head" and tag not in HEAD):
+            self.handle_endtag("head")
         if tag not in INLINE:
             self.end_line()
             while self.open and tag in ENDS.get(self.open[-1][0], ()):
@@ -115,6 +119,8 @@ class PageLines(HTMLParser):
                 pass
 
     def handle_data(self, data: str) -> None:
+        if self.open and self.open[-1][0] == "head" and data.strip():
+            self.handle_endtag("head")
         if not self.hidden:
             self.text.append(data)
 

@@ -22,6 +22,12 @@ def test_region_without_an_article_element():
     assert main_text(page).split("\n") == ["Title", (WORDS * 4).strip(), (WORDS * 5).strip(), "End."]
 
 
+def test_head_without_an_end_tag():
+    head = "<html><head><meta charset=utf-8><title>No</title><noscript><img src=x>No</noscript><script>no()</script>\n"
+    for start in ("<body>", "<body><div>", "<div>", "<p>", "<b>", "", "</head><body>"):
+        assert main_text(f"{head}{start}{WORDS}") == WORDS.strip()
+
+
 def test_odd_pages(spark):
     odd = [None, "", "plain text", "<p>", "</div></p>x<", "<article></article>", "<b>" * 3000 + "deep", "<p>x" * 20_000, "a<br/>b &#x1F600;"]
     want = ["", "", "plain text", "", "x<", "", "deep", "\n".join("x" * 20_000), "a b 😀"]
