@@ -4,6 +4,10 @@ The standard library's parser streams through a page. Text between block tags ma
 text-to-tag ratio, smoothed over its neighbours with a Gaussian, tells prose from page furniture.
 Lines above the page's mean ratio cluster into content regions, and the element that holds most
 of their text is the article. All its lines are kept, short ones too, but for furniture inside it.
+
+Names in a class or id only suggest furniture. An element with such a name stays if it holds most of
+the page's content, or if its own lines read as prose. Comments, adverts and notes on cookies read as
+prose too, so their names count unless the article lies inside them.
 """
 
 from __future__ import annotations
@@ -24,18 +28,26 @@ INLINE = frozenset(
 )
 #: Elements that never hold article text.
 FURNITURE = frozenset(
-    "head script style noscript template nav aside footer form button select textarea dialog iframe object svg canvas "
+    "head script style noscript template nav aside footer button select textarea dialog iframe object svg canvas "
     "audio video menu".split()
 )
 FURNITURE_ROLES = frozenset("navigation banner contentinfo complementary search form dialog alert menu menubar".split())
 #: Elements that may stand in a head. Any other ends it, as text does: its end tag may be left out.
 HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title head html".split())
-#: Words in a class or id that mark furniture.
-FURNITURE_NAMES = re.compile(
-    r"(?<![a-z])(ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notices?|alert|popup|modal|overlay|"
-    r"nav|navbar|navigation|menu|breadcrumbs?|sidebar|footer|masthead|topbar|comments?|replies|disqus|respond|"
-    r"share|sharing|social|related|recommended|newsletter|subscribe|signup|login|search|pagination|pager|widget)(?![a-z])"
+#: Words in a class or id that suggest furniture: kinds that read as prose, and others.
+PROSE_NAMES, OTHER_NAMES = (
+    re.compile(rf"(?<![a-z])({words})(?![a-z])")
+    for words in (
+        r"ads?|advert\w*|sponsor\w*|promo\w*|cookies?|consent|gdpr|popup|modal|comments?|replies|disqus|newsletter",
+        r"banner|notices?|alert|overlay|nav|navbar|navigation|menu|breadcrumbs?|sidebar|footer|masthead|topbar|respond|"
+        r"share|sharing|social|related|recommended|subscribe|signup|login|search|pagination|pager|widget",
+    )
 )
+#: The class of an article element that is a reader's comment.
+COMMENT = re.compile(r"(?i)(?<![a-z])comment(?![a-z])")
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Characters for each tag from which a line is prose, however long the page's other lines are.
+PROSE = 20
 #: Elements that may be the article as a whole.
 REGIONS = frozenset("article main section div td body".split())
 #: An open element of the kind on the left ends when one on the right starts.
@@ -46,32 +58,39 @@ ENDS = {
 
 
 class PageLines(HTMLParser):
-    """Collects (text, tags in the line, enclosing regions) of all lines outside page furniture."""
+    """Collects (text, tags in the line, enclosing regions, enclosing suspects) of all lines outside
+    what is furniture by its element or role. Suspects are forms and elements named like furniture."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool]] = []  # element; whether it is furniture
+        self.open: list[tuple[str, bool, bool]] = []  # element; whether it is furniture; whether a suspect
         self.count: Counter[str] = Counter()
         self.hidden = 0  # open elements that are furniture
         self.regions: tuple[int, ...] = ()
         self.kinds: list[str] = []  # of each region
-        self.lines: list[tuple[str, int, tuple[int, ...]]] = []
+        self.suspects: tuple[int, ...] = ()
+        self.reasons: list[str] = []  # of each suspect: prose, other or form
+        self.around: dict[int, tuple[int, ...]] = {}  # suspects around each article or main element
+        self.titled: set[int] = set()  # suspects that hold a main heading
+        self.lines: list[tuple[str, int, tuple[int, ...], tuple[int, ...]]] = []
         self.text: list[str] = []
         self.tags = 0
 
     def end_line(self) -> None:
         if self.text:
             if text := " ".join("".join(self.text).split()):
-                self.lines.append((text, self.tags, self.regions))
+                self.lines.append((text, self.tags, self.regions, self.suspects))
                 self.tags = 0
             self.text = []
 
     def _pop(self) -> str:
-        tag, furniture = self.open.pop()
+        tag, furniture, suspect = self.open.pop()
         self.count[tag] -= 1
         self.hidden -= furniture
         if tag in REGIONS:
             self.regions = self.regions[:-1]
+        if suspect:
+            self.suspects = self.suspects[:-1]
         return tag
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -89,26 +108,40 @@ class PageLines(HTMLParser):
         if tag in VOID:
             return
         if tag in REGIONS:
+            if tag in ("article", "main") and not any(n == "class" and COMMENT.search(v or "") for n, v in attrs):
+                self.around[len(self.kinds)] = self.suspects
             self.regions += (len(self.kinds),)
             self.kinds.append(tag)
-        furniture = tag in FURNITURE or bool(attrs and tag not in ("html", "body") and self._marked(tag, attrs))
+        elif tag == "h1":
+            self.titled.update(self.suspects)
+        furniture = tag in FURNITURE or any(n == "hidden" or n == "role" and v in FURNITURE_ROLES for n, v in attrs)
+        if tag in ("html", "body"):
+            furniture = False
         if tag == "header" and not (self.count["article"] or self.count["main"]):
             furniture = True
-        self.open.append((tag, furniture))
+        reason = "" if furniture or self.hidden else self._reason(tag, attrs)
+        if reason:
+            self.suspects += (len(self.reasons),)
+            self.reasons.append(reason)
+        self.open.append((tag, furniture, bool(reason)))
         self.count[tag] += 1
         self.hidden += furniture
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)  # as browsers do, the slash is ignored
 
-    @staticmethod
-    def _marked(tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-        for name, value in attrs:
-            if name == "hidden" or name == "role" and value in FURNITURE_ROLES:
-                return True
-            if name in ("class", "id") and tag not in ("article", "main") and FURNITURE_NAMES.search((value or "").lower()):
-                return True
-        return False
+    def _reason(self, tag: str, attrs: list[tuple[str, str | None]]) -> str:
+        """Why an element may be furniture; empty if nothing suggests it."""
+        if tag in ("html", "body", "article", "main"):
+            return ""
+        # Ids of headings and of an article's sections are made from their titles.
+        titles = tag in HEADINGS or tag == "section" and self.count["article"] > 0
+        names = " ".join(v.lower() for n, v in attrs if v and (n == "class" or n == "id" and (not titles or v == "comments")))
+        if names and PROSE_NAMES.search(names):
+            return "prose"
+        if tag == "form":
+            return "form"
+        return "other" if names and OTHER_NAMES.search(names) else ""
 
     def handle_endtag(self, tag: str) -> None:
         self.tags += 1
@@ -133,25 +166,74 @@ def content_regions(ratios: np.ndarray, sigma: float = 1.0) -> np.ndarray:
     return smooth >= min(ratios.mean(), smooth.max())
 
 
+def _ratios(lines: list[tuple]) -> tuple[np.ndarray, np.ndarray]:
+    """Characters of each line, and its text-to-tag ratio."""
+    sizes = np.array([len(line[0]) for line in lines], float)
+    return sizes, sizes / np.array([line[1] + 1 for line in lines])
+
+
+def _sums(sizes: np.ndarray, members: list[tuple[int, ...]]) -> Counter[int]:
+    found: Counter[int] = Counter()
+    for size, ids in zip(sizes.tolist(), members, strict=True):
+        for i in ids:
+            found[i] += size
+    return found
+
+
+def without_suspects(page: PageLines) -> list[tuple]:
+    """The page's lines without those of suspects that prove to be furniture."""
+    lines = page.lines
+    if not lines or not page.reasons:
+        return lines
+    outside = lambda gone: [line for line in lines if gone.isdisjoint(line[3])]
+
+    sizes, _ = _ratios(lines)
+    half = sizes.sum() / 2
+    held = _sums(sizes, [line[3] for line in lines])
+    articles = _sums(sizes, [line[2] for line in lines])
+    gone = {i for i, reason in enumerate(page.reasons) if reason == "prose"}
+    rest = sum(len(line[0]) for line in outside(gone))
+    holders = {i for i in page.titled if held[i] >= rest}  # of the article
+    holders.update(i for r, around in page.around.items() if articles[r] >= max(rest, 1) for i in around)
+    gone -= holders
+    if not any(len(text) >= PROSE * (tags + 1) for text, tags, *_ in outside(gone)):
+        gone = {i for i in gone if held[i] < half}  # nothing else could be the article
+    lines = outside(gone)
+    if not lines:
+        return lines
+
+    sizes, ratios = _ratios(lines)
+    suspects = [line[3] for line in lines]
+    chosen = sizes * content_regions(ratios)
+    content, most = _sums(chosen, suspects), chosen.sum()
+    prose = _sums(sizes * (ratios >= min(ratios.mean(), PROSE)), suspects)
+    held = _sums(sizes, suspects)
+    return outside({
+        i for i in held.keys() - holders
+        if page.reasons[i] != "prose" and content[i] < most / 2 and (page.reasons[i] == "form" or prose[i] < held[i] / 2)
+    })
+
+
 def main_text(html: str | None) -> str:
     """The article's blocks, one on each line; empty if there is none."""
     page = PageLines()
     page.feed(html or "")
     page.close()
     page.end_line()
-    if not page.lines:
+    lines = without_suspects(page)
+    if not lines:
         return ""
-    sizes = np.array([len(text) for text, _, _ in page.lines], float)
-    content = content_regions(sizes / np.array([tags + 1 for _, tags, _ in page.lines]))
+    sizes, ratios = _ratios(lines)
+    content = content_regions(ratios)
     weight: Counter[int] = Counter()
-    for (_, _, regions), size, chosen in zip(page.lines, sizes, content, strict=True):
+    for (_, _, regions, _), size, chosen in zip(lines, sizes, content, strict=True):
         if chosen:
             weight.update(dict.fromkeys(regions, size))
     most = sizes[content].sum()
     # The innermost article with half of the content, else the innermost region with nearly all.
     articles = [r for r, w in weight.items() if page.kinds[r] in ("article", "main") and w >= 0.5 * most]
     root = max(articles or [r for r, w in weight.items() if w >= 0.9 * most], default=None)
-    return "\n".join(text for text, _, regions in page.lines if root is None or root in regions)
+    return "\n".join(text for text, _, regions, _ in lines if root is None or root in regions)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

@@ -22,6 +22,20 @@ def test_region_without_an_article_element():
     assert main_text(page).split("\n") == ["Title", (WORDS * 4).strip(), (WORDS * 5).strip(), "End."]
 
 
+def test_names_alone_hide_no_article():
+    part = f"<p>{WORDS}</p><p>{WORDS * 2}</p>"
+    text = [WORDS.strip(), (WORDS * 2).strip()]
+    for name in ("layout has-sidebar", "page comments-open", "search"):
+        for tag in ("div", "form"):
+            for article in ("article", "div"):
+                page = FURNITURE + f"<{tag} class='{name}'><{article}><h1>Title</h1>{part}</{article}><div class=sidebar><a>No</a></div></{tag}>"
+                assert main_text(page).split("\n")[-3:] == ["Title", *text], (name, tag, article)
+    page = f"<article>{part}<h2 id='search-and-rescue'>Search</h2>{part}<section id='related-work'><h2>Related</h2>{part}</section></article>"
+    assert main_text(FURNITURE + page).split("\n") == [*text, "Search", *text, "Related", *text]
+    page = f"<article>{part}<div class='related-work'><h2>Related</h2>{part}</div><div class=related><a>No</a><a>link</a></div></article>"
+    assert main_text(FURNITURE + page).split("\n") == [*text, "Related", *text]
+
+
 def test_head_without_an_end_tag():
     head = "<html><head><meta charset=utf-8><title>No</title><noscript><img src=x>No</noscript><script>no()</script>\n"
     for start in ("<body>", "<body><div>", "<div>", "<p>", "<b>", "", "</head><body>"):
