@@ -21,6 +21,7 @@ from carepath.llm import (
     passage_dedup,
     rule_quality,
     simhash_dedup,
+    suffix_dedup,
     token_files,
     url_filter,
 )
@@ -106,3 +107,13 @@ def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages of documents that other documents repeat."""
     return passage_dedup.repeated_passages(spark, _table(spark, data_dir, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document stays once every string of 400 bytes that occurs again is removed."""
+    cut = suffix_dedup.without_repeats(spark, _table(spark, data_dir, "documents"), length=400)
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, r: n + r["end"] - r["start"])
+    return cut.select(
+        "doc_id", "n_bytes", removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+    )
