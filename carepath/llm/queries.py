@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carepath.llm import (
+    collocations,
     decontamination,
     html_text,
     lattice_dedup,
@@ -117,3 +118,8 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n_bytes", removed.alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def common_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations.collocations(spark, _table(spark, data_dir, "documents"), least=30, top=2000)
