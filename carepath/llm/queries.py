@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from carepath.llm import (
     collocations,
     decontamination,
+    hard_negatives,
     html_text,
     lattice_dedup,
     line_dedup,
@@ -123,3 +124,13 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 def common_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The phrases of each language whose words belong together most."""
     return collocations.collocations(spark, _table(spark, data_dir, "documents"), least=30, top=2000)
+
+
+def hard_negative_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives for a fiftieth of the vectors. A seventh of all labels are moved on by one
+    first, so that near copies with different labels occur."""
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = _table(spark, data_dir, "embeddings").withColumn("label", moved)
+    return hard_negatives.hard_negatives(spark, vectors, F.col("vec_id") % 50 == 0).select(
+        "anchor_id", "positive_id", "rank", "negative_id", "positive_score", "negative_score"
+    )
