@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from carepath import schema
 from carepath.functions import columns as C
 from carepath.operators import cleaning
-from carepath.operators.joins import sized_broadcast
 
 
 def decode_admission_type(
@@ -87,7 +86,7 @@ def index_category(df: DataFrame, c: str, out: str | None = None) -> DataFrame:
 
     Ties go to the smaller value; NULL stays NULL (the order of Spark's
     StringIndexer). The level table is computed by one aggregation and joined
-    back; its size is the number of distinct levels.
+    back; it is broadcast if it turns out small when the query runs.
     """
     out = out or f"{c}_index"
     levels = df.where(F.col(c).isNotNull()).groupBy(c).agg(F.count(F.lit(1)).alias("_n"))
@@ -95,4 +94,4 @@ def index_category(df: DataFrame, c: str, out: str | None = None) -> DataFrame:
         F.col(c),
         (F.row_number().over(Window.orderBy(F.desc("_n"), F.col(c))) - 1).cast("double").alias(out),
     )
-    return df.join(sized_broadcast(ranked), on=c, how="left")
+    return df.join(ranked, on=c, how="left")

@@ -40,11 +40,6 @@ def within_size(df: DataFrame, rows: int, size_bytes: int) -> bool:
     return head["n"] <= rows and (head["b"] or 0) <= size_bytes
 
 
-def row_count_at_most(df: DataFrame, limit: int) -> bool:
-    """True when ``df`` has at most ``limit`` rows; reads no more than limit + 1 rows."""
-    return df.limit(limit + 1).count() <= limit
-
-
 def sized_broadcast(
     df: DataFrame, rows: int = BROADCAST_ROW_LIMIT, size_bytes: int = BROADCAST_BYTE_LIMIT
 ) -> DataFrame:

@@ -21,21 +21,45 @@ def prepared_rows(spark: SparkSession, data_dir: str, whole_rows: bool = False)
     """Prepared encounter rows of a data folder.
 
     Where ``prepare_encounters`` has stored them in the folder (``prepared/``), they are read
-    from there, or from the refreshed store if there is one. Otherwise the extract is prepared on the fly and nothing is stored.
+    from there, or from the store as refreshed since. Otherwise the extract is prepared on the fly
+    and nothing is stored. Columns that the extract lacks are missing here too.
 
     Pass ``whole_rows=True`` when the job keeps every column (stores, full-row
     scans): repeats are then dropped by a hash aggregate over the whole row.
     Reports that read a few columns keep the default, which column pruning
     narrows to those columns.
     """
-    refreshed, _ = files.table_versions(spark, f"{data_dir}/prepared_refreshed")
+    refreshed = _refreshed(spark, data_dir)
     if refreshed:
-        return spark.read.parquet(refreshed).select(*S.PREPARED_COLUMNS)
+        return read_prepared(spark, refreshed)
     if files.path_exists(spark, f"{data_dir}/prepared/_SUCCESS"):
-        return spark.read.parquet(f"{data_dir}/prepared").select(*S.PREPARED_COLUMNS)
+        return read_prepared(spark, f"{data_dir}/prepared")
     return features.prepare(load_encounters(spark, data_dir), whole_rows=whole_rows)
 
 
+def read_prepared(spark: SparkSession, path: str) -> DataFrame:
+    """Stored prepared rows, columns in schema order; those of an older extract lack some."""
+    rows = spark.read.parquet(path)
+    return rows.select(*[c for c in S.PREPARED_COLUMNS if c in rows.columns])
+
+
+#: A version of the refreshed store with this file stands for the rows as prepared last.
+PREPARED_ANEW = "_PREPARED_ANEW"
+
+
+def _refreshed(spark: SparkSession, store_dir: str) -> str | None:
+    """The prepared rows as refreshed since they were last prepared, if they were."""
+    newest, _ = files.table_versions(spark, f"{store_dir}/prepared_refreshed", done=("_SUCCESS", PREPARED_ANEW))
+    return None if newest is None or files.path_exists(spark, f"{newest}/{PREPARED_ANEW}") else newest
+
+
+def _supersede_refreshed(spark: SparkSession, store_dir: str) -> None:
+    """Make a new preparation count from now on, not the refreshed rows of an earlier one."""
+    if _refreshed(spark, store_dir):
+        _, following = files.table_versions(spark, f"{store_dir}/prepared_refreshed")
+        files.create_empty(spark, f"{following}/{PREPARED_ANEW}")
+
+
 def store_prepared(prepared: DataFrame, out_dir: str) -> dict[str, str]:
     """Write prepared rows as Snappy Parquet, then the two partitioned copies.
 
@@ -48,21 +72,22 @@ def store_prepared(prepared: DataFrame, out_dir: str) -> dict[str, str]:
     by_flag = files.write_parquet(
         stored, f"{out_dir}/prepared_by_readmission", partition_by=["readmission_flag"]
     )
-    by_age = files.write_parquet(stored, f"{out_dir}/prepared_by_age", partition_by=["age_group"])
+    by_age = store_by_age(stored, out_dir)
     return {"prepared": main, "by_readmission": by_flag, "by_age": by_age}
 
 
 def store_by_age(prepared: DataFrame, out_dir: str) -> str:
     """Write prepared rows as Parquet with one folder per age group; returns the path."""
-    return files.write_parquet(prepared, f"{out_dir}/prepared_by_age", partition_by=["age_group"])
+    path = files.write_parquet(prepared, f"{out_dir}/prepared_by_age", partition_by=["age_group"])
+    _supersede_refreshed(prepared.sparkSession, out_dir)
+    return path
 
 
 def current_store(spark: SparkSession, store_dir: str) -> str | None:
     """Path of the prepared rows by age group in ``store_dir``: as last refreshed, else as first
     stored; None if there are none."""
-    refreshed, _ = files.table_versions(spark, f"{store_dir}/prepared_refreshed")
     first = f"{store_dir}/prepared_by_age"
-    return refreshed or (first if files.path_exists(spark, f"{first}/_SUCCESS") else None)
+    return _refreshed(spark, store_dir) or (first if files.path_exists(spark, f"{first}/_SUCCESS") else None)
 
 
 def prepare_encounters(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -73,7 +98,7 @@ def prepare_encounters(spark: SparkSession, data_dir: str, out_dir: str | None =
     out = run_dir(spark, "prepare_encounters", out_dir)
     prepared = features.prepare(load_encounters(spark, data_dir), whole_rows=True)
     paths = store_prepared(prepared, out)
-    return spark.read.parquet(paths["prepared"]).select(*S.PREPARED_COLUMNS)
+    return read_prepared(spark, paths["prepared"])
 
 
 def marked_rows(spark: SparkSession, data_dir: str) -> DataFrame:

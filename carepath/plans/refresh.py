@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from carepath import schema as S
 from carepath.operators import features, merge
 from carepath.plans.extracts import parsed_lines, store_parsed
-from carepath.plans.prepare import current_store
+from carepath.plans.prepare import current_store, read_prepared
 from carepath.plans.workspace import run_dir
 from carepath.sources import files
 
@@ -34,11 +34,11 @@ def refresh_prepared_store(spark: SparkSession, data_dir: str, store_dir: str) -
     had = store.select("encounter_id", F.col(merge.VERSION).alias("_had"))
     newer = merge.latest(merge.line_versions(valid)).join(had, "encounter_id", "left")
     newer = newer.where(F.col("_had").isNull() | (F.col(merge.VERSION) > F.col("_had")))
-    columns = [*S.PREPARED_COLUMNS, merge.VERSION]
+    columns = [c for c in (*S.PREPARED_COLUMNS, merge.VERSION) if c in store.columns]
     path = files.write_parquet(features.derive(features.clean(newer)).select(*columns), f"{work}/newer")
     newer = spark.read.parquet(path)
     if not newer.isEmpty():
         _, following = files.table_versions(spark, f"{store_dir}/prepared_refreshed")
         kept = store.join(newer.select("encounter_id"), "encounter_id", "left_anti").select(*columns)
         current = files.write_parquet(kept.unionByName(newer), following, partition_by=["age_group"])
-    return spark.read.parquet(current).select(*S.PREPARED_COLUMNS)
+    return read_prepared(spark, current)

@@ -49,35 +49,40 @@ def csv_headers(spark: SparkSession, path: str) -> list[list[str]]:
     return headers
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: T.StructType | None = None, line_breaks: bool = False
+) -> DataFrame:
     """Read CSV with a header; types are inferred unless ``schema`` is given.
 
     Inference picks, per column, the narrowest of int, bigint, double and string
     that holds every non-empty value, at the cost of one extra pass over the file.
+    Set ``line_breaks`` where quoted fields may hold some: each file is then read by one task.
     """
+    reader = spark.read.options(**CSV_OPTIONS, multiLine=line_breaks)
     if schema is None:
-        found = spark.read.options(**CSV_OPTIONS).option("inferSchema", "true").csv(path).schema
+        found = reader.option("inferSchema", "true").csv(path).schema
         schema = T.StructType([T.StructField(f.name, _narrowest(f.dataType)) for f in found])
-    return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
+    return reader.option("inferSchema", "false").schema(schema).csv(path)
 
 
-def read_encounters_inferred(spark: SparkSession, path: str) -> DataFrame:
+def read_encounters_inferred(spark: SparkSession, path: str, line_breaks: bool = False) -> DataFrame:
     """Read an encounter CSV export with inferred types; the two keys widened to bigint."""
-    df = read_csv(spark, path)
+    df = read_csv(spark, path, line_breaks=line_breaks)
     return df.withColumns({c: df[c].cast("bigint") for c in S.BIGINT_COLUMNS if c in df.columns})
 
 
-def read_encounters(spark: SparkSession, path: str) -> DataFrame:
+def read_encounters(spark: SparkSession, path: str, line_breaks: bool = False) -> DataFrame:
     """Read an encounter CSV export under the declared 50-column schema.
 
     A file whose header differs from the schema's names or order in any way fails the read;
-    a value that does not parse as its type fails it too.
+    a value that does not parse as its type fails it too. Set ``line_breaks`` where quoted fields
+    may hold some: each file is then read by one task.
     """
     for header in csv_headers(spark, path):
         if header and header != list(S.ENCOUNTER_COLUMNS):
             raise ValueError(f"the header of a file at {path} is not that of the encounter schema: {header}")
     return (
-        spark.read.options(**CSV_OPTIONS)
+        spark.read.options(**CSV_OPTIONS, multiLine=line_breaks)
         .option("enforceSchema", "false")
         .option("mode", "FAILFAST")
         .schema(S.ENCOUNTER_SCHEMA)
@@ -136,14 +141,20 @@ def folder_names(spark: SparkSession, path: str) -> list[str]:
     return [f.getPath().getName() for f in fs.listStatus(hpath) if f.isDirectory()] if fs.exists(hpath) else []
 
 
-def table_versions(spark: SparkSession, path: str) -> tuple[str | None, str]:
+def create_empty(spark: SparkSession, path: str) -> None:
+    """Create an empty file at ``path``, with the folders above it."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(hpath).close()
+
+
+def table_versions(spark: SparkSession, path: str, done: Sequence[str] = ("_SUCCESS",)) -> tuple[str | None, str]:
     """The newest complete version of the table at ``path`` (None if it has none), and the folder
-    for the next one. Versions are the folders v1, v2 and so on; the number of a write that
-    stopped midway is not used again."""
+    for the next one. Versions are the folders v1, v2 and so on; a complete one has a file named as
+    in ``done``. The number of a write that stopped midway is not used again."""
     numbers = sorted(int(n[1:]) for n in folder_names(spark, path) if n[:1] == "v" and n[1:].isdigit())
-    done = [n for n in numbers if path_exists(spark, f"{path}/v{n}/_SUCCESS")]
+    complete = [n for n in numbers if any(path_exists(spark, f"{path}/v{n}/{name}") for name in done)]
     following = numbers[-1] + 1 if numbers else 1
-    return (f"{path}/v{done[-1]}" if done else None), f"{path}/v{following}"
+    return (f"{path}/v{complete[-1]}" if complete else None), f"{path}/v{following}"
 
 
 def read_table(spark: SparkSession, name: str) -> DataFrame:
