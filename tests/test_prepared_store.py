@@ -37,7 +37,7 @@ def test_reports_on_a_store_without_optional_columns(spark, scratch):
     spark.createDataFrame(rows, S.ENCOUNTER_SCHEMA).drop("a1c_result", "insulin").write.parquet(f"{scratch}/encounters.parquet")
     for _ in range(2):  # prepared on the fly, then stored
         assert reports.a1c_by_readmission(spark, scratch) is None
-        assert exports.export_medication_impact(spark, scratch) is None
+        assert exports.export_medication_impact(spark, scratch).count() == 0
         assert reports.readmission_rate_by_diagnosis(spark, scratch).first()["total_cases"] == 4
         stored = prepare.prepare_encounters(spark, scratch, out_dir=scratch)
         assert stored.count() == 4 and "insulin" not in stored.columns
