@@ -31,7 +31,7 @@ COUNTERS = 29
 #: The same for the counters that one task holds at a time.
 SLICE = 22
 #: Bytes of text worked through at a time.
-GROUP = 1 << 22
+GROUP = 1 << 20
 
 BLANK, BREAK = 1, 2
 KIND = np.zeros(256, np.uint8)

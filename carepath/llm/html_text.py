@@ -14,7 +14,8 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from html import unescape
 from html.parser import HTMLParser
 
 import numpy as np
@@ -57,29 +58,77 @@ ENDS = {
 }
 
 
+#: Tags without an end that a page may have before the other ones are read without attributes.
+UNENDED = 50
+PLAIN_TAG = re.compile(r"<([a-zA-Z][^\s/<>]*)[^<>]*>")
+
+
 class PageLines(HTMLParser):
-    """Collects (text, tags in the line, enclosing regions, enclosing suspects) of all lines outside
-    what is furniture by its element or role. Suspects are forms and elements named like furniture."""
+    """Collects (text, tags in the line, innermost region, innermost suspect) of all lines outside
+    what is furniture by its element or role. Suspects are forms and elements named like furniture.
+    Regions and suspects are numbered in the order of their start, and -1 stands for none."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, bool, bool]] = []  # element; whether it is furniture; whether a suspect
         self.count: Counter[str] = Counter()
         self.hidden = 0  # open elements that are furniture
-        self.regions: tuple[int, ...] = ()
+        self.region = -1
         self.kinds: list[str] = []  # of each region
-        self.suspects: tuple[int, ...] = ()
+        self.outer_regions: list[int] = []  # the region around each region
+        self.suspect = -1
         self.reasons: list[str] = []  # of each suspect: prose, other or form
-        self.around: dict[int, tuple[int, ...]] = {}  # suspects around each article or main element
-        self.titled: set[int] = set()  # suspects that hold a main heading
-        self.lines: list[tuple[str, int, tuple[int, ...], tuple[int, ...]]] = []
+        self.outer_suspects: list[int] = []  # the suspect around each suspect
+        self.around: dict[int, int] = {}  # the suspect around each article or main element
+        self.titled: set[int] = set()  # suspects around a main heading
+        self.lines: list[tuple[str, int, int, int]] = []
+        self.unended = 0
+        self.open_end = False  # no comment or marked section ends from here on
         self.text: list[str] = []
         self.tags = 0
 
+    def read(self, html: str) -> None:
+        """Read a whole page. Behind its last ``>`` no tag is complete, so the rest is text."""
+        end = html.rfind(">") + 1
+        self.feed(html[:end])
+        self.close()
+        if end < len(html):
+            self.handle_data(unescape(html[end:]))
+        self.end_line()
+
+    # The parser looks for the end of a tag or comment up to the end of the page. These keep it from
+    # doing so again and again on pages with many that have none.
+
+    def parse_starttag(self, i: int) -> int:
+        if self.unended < UNENDED:
+            end = super().parse_starttag(i)
+            self.unended += end < 0
+            return end
+        tag = PLAIN_TAG.match(self.rawdata, i)
+        if not tag:
+            return -1
+        self.handle_starttag(tag[1].lower(), [])
+        return tag.end()
+
+    def parse_comment(self, i: int, report: bool = True) -> int:
+        end = -1 if self.open_end else super().parse_comment(i, report)
+        self.open_end |= end < 0
+        return end
+
+    def parse_marked_section(self, i: int, report: bool = True) -> int:
+        try:
+            end = super().parse_marked_section(i, report) if self.unended < UNENDED else -1
+        except AssertionError:  # an unknown kind
+            end = -1
+        if end < 0:
+            self.unended += 1
+            end = self.rawdata.index(">", i) + 1
+        return end
+
     def end_line(self) -> None:
         if self.text:
             if text := " ".join("".join(self.text).split()):
-                self.lines.append((text, self.tags, self.regions, self.suspects))
+                self.lines.append((text, self.tags, self.region, self.suspect))
                 self.tags = 0
             self.text = []
 
@@ -88,9 +137,9 @@ class PageLines(HTMLParser):
         self.count[tag] -= 1
         self.hidden -= furniture
         if tag in REGIONS:
-            self.regions = self.regions[:-1]
+            self.region = self.outer_regions[self.region]
         if suspect:
-            self.suspects = self.suspects[:-1]
+            self.suspect = self.outer_suspects[self.suspect]
         return tag
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -109,11 +158,12 @@ class PageLines(HTMLParser):
             return
         if tag in REGIONS:
             if tag in ("article", "main") and not any(n == "class" and COMMENT.search(v or "") for n, v in attrs):
-                self.around[len(self.kinds)] = self.suspects
-            self.regions += (len(self.kinds),)
+                self.around[len(self.kinds)] = self.suspect
+            self.outer_regions.append(self.region)
+            self.region = len(self.kinds)
             self.kinds.append(tag)
         elif tag == "h1":
-            self.titled.update(self.suspects)
+            self.titled.add(self.suspect)
         furniture = tag in FURNITURE or any(n == "hidden" or n == "role" and v in FURNITURE_ROLES for n, v in attrs)
         if tag in ("html", "body"):
             furniture = False
@@ -121,7 +171,8 @@ class PageLines(HTMLParser):
             furniture = True
         reason = "" if furniture or self.hidden else self._reason(tag, attrs)
         if reason:
-            self.suspects += (len(self.reasons),)
+            self.outer_suspects.append(self.suspect)
+            self.suspect = len(self.reasons)
             self.reasons.append(reason)
         self.open.append((tag, furniture, bool(reason)))
         self.count[tag] += 1
@@ -172,29 +223,53 @@ def _ratios(lines: list[tuple]) -> tuple[np.ndarray, np.ndarray]:
     return sizes, sizes / np.array([line[1] + 1 for line in lines])
 
 
-def _sums(sizes: np.ndarray, members: list[tuple[int, ...]]) -> Counter[int]:
-    found: Counter[int] = Counter()
-    for size, ids in zip(sizes.tolist(), members, strict=True):
-        for i in ids:
+def _sums(sizes: np.ndarray, innermost: Iterable[int], outer: list[int]) -> list[float]:
+    """For each region or suspect the sizes of all lines inside it, at any depth."""
+    found = [0.0] * len(outer)
+    for size, i in zip(sizes.tolist(), innermost, strict=True):
+        if i >= 0:
             found[i] += size
+    for i in range(len(outer) - 1, -1, -1):  # what lies inside starts later
+        if outer[i] >= 0:
+            found[outer[i]] += found[i]
     return found
 
 
-def without_suspects(page: PageLines) -> list[tuple]:
+def _inside(chosen: set[int], outer: list[int]) -> list[bool]:
+    """Whether each region or suspect is a chosen one or lies in one; the last entry is for none."""
+    found: list[bool] = []
+    for i, around in enumerate(outer):
+        found.append(i in chosen or around >= 0 and found[around])
+    return [*found, False]
+
+
+def _with_outer(ids: Iterable[int], outer: list[int]) -> set[int]:
+    found: set[int] = set()
+    for i in ids:
+        while i >= 0 and i not in found:
+            found.add(i)
+            i = outer[i]
+    return found
+
+
+def without_suspects(page: PageLines) -> list[tuple[str, int, int, int]]:
     """The page's lines without those of suspects that prove to be furniture."""
-    lines = page.lines
+    lines, outer = page.lines, page.outer_suspects
     if not lines or not page.reasons:
         return lines
-    outside = lambda gone: [line for line in lines if gone.isdisjoint(line[3])]
+
+    def outside(gone: set[int]) -> list[tuple[str, int, int, int]]:
+        hidden = _inside(gone, outer)
+        return [line for line in lines if not hidden[line[3]]]
 
     sizes, _ = _ratios(lines)
     half = sizes.sum() / 2
-    held = _sums(sizes, [line[3] for line in lines])
-    articles = _sums(sizes, [line[2] for line in lines])
+    held = _sums(sizes, [line[3] for line in lines], outer)
+    articles = _sums(sizes, [line[2] for line in lines], page.outer_regions)
     gone = {i for i, reason in enumerate(page.reasons) if reason == "prose"}
     rest = sum(len(line[0]) for line in outside(gone))
-    holders = {i for i in page.titled if held[i] >= rest}  # of the article
-    holders.update(i for r, around in page.around.items() if articles[r] >= max(rest, 1) for i in around)
+    holders = {i for i in _with_outer(page.titled, outer) if held[i] >= rest}  # of the article
+    holders |= _with_outer((i for r, i in page.around.items() if articles[r] >= max(rest, 1)), outer)
     gone -= holders
     if not any(len(text) >= PROSE * (tags + 1) for text, tags, *_ in outside(gone)):
         gone = {i for i in gone if held[i] < half}  # nothing else could be the article
@@ -205,35 +280,35 @@ def without_suspects(page: PageLines) -> list[tuple]:
     sizes, ratios = _ratios(lines)
     suspects = [line[3] for line in lines]
     chosen = sizes * content_regions(ratios)
-    content, most = _sums(chosen, suspects), chosen.sum()
-    prose = _sums(sizes * (ratios >= min(ratios.mean(), PROSE)), suspects)
-    held = _sums(sizes, suspects)
+    content, most = _sums(chosen, suspects, outer), chosen.sum()
+    prose = _sums(sizes * (ratios >= min(ratios.mean(), PROSE)), suspects, outer)
+    held = _sums(sizes, suspects, outer)
     return outside({
-        i for i in held.keys() - holders
-        if page.reasons[i] != "prose" and content[i] < most / 2 and (page.reasons[i] == "form" or prose[i] < held[i] / 2)
+        i for i, reason in enumerate(page.reasons)
+        if held[i] and i not in holders and reason != "prose"
+        and content[i] < most / 2 and (reason == "form" or prose[i] < held[i] / 2)
     })
 
 
 def main_text(html: str | None) -> str:
     """The article's blocks, one on each line; empty if there is none."""
     page = PageLines()
-    page.feed(html or "")
-    page.close()
-    page.end_line()
+    page.read(html or "")
     lines = without_suspects(page)
     if not lines:
         return ""
     sizes, ratios = _ratios(lines)
     content = content_regions(ratios)
-    weight: Counter[int] = Counter()
-    for (_, _, regions, _), size, chosen in zip(lines, sizes, content, strict=True):
-        if chosen:
-            weight.update(dict.fromkeys(regions, size))
+    weight = _sums(sizes * content, [line[2] for line in lines], page.outer_regions)
     most = sizes[content].sum()
     # The innermost article with half of the content, else the innermost region with nearly all.
-    articles = [r for r, w in weight.items() if page.kinds[r] in ("article", "main") and w >= 0.5 * most]
-    root = max(articles or [r for r, w in weight.items() if w >= 0.9 * most], default=None)
-    return "\n".join(text for text, _, regions, _ in lines if root is None or root in regions)
+    held = [(r, w) for r, w in enumerate(weight) if w]
+    articles = [r for r, w in held if page.kinds[r] in ("article", "main") and w >= 0.5 * most]
+    root = max(articles or [r for r, w in held if w >= 0.9 * most], default=None)
+    if root is None:
+        return "\n".join(line[0] for line in lines)
+    inside = _inside({root}, page.outer_regions)
+    return "\n".join(line[0] for line in lines if inside[line[2]])
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

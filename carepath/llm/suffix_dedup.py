@@ -24,7 +24,7 @@ from carepath.llm.text_bytes import text_groups
 
 ANCHOR = 128
 #: Bytes of text in a shard.
-SHARD = 4_000_000
+SHARD = 2_000_000
 #: Bytes hashed at a time. Positions must fit the lower 24 bits of an anchor's hash.
 GROUP = 1 << 18
 #: Ranges of hashes among which the strings of frequent anchors are dealt for merging.

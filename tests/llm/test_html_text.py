@@ -1,5 +1,9 @@
 from __future__ import annotations
 
+import time
+
+import pytest
+
 from carepath.llm.html_text import extract_main_text, main_text
 
 #: Made-up pages.
@@ -52,3 +56,12 @@ def test_odd_pages(spark):
     assert out.columns == ["page_id", "text", "n_chars"]
     assert sorted(map(tuple, out.collect())) == sorted([(i, t, len(t)) for i, t in enumerate(want)] + [(2, want[2], 10)])
     assert extract_main_text(pages.limit(0)).collect() == []
+
+
+@pytest.mark.parametrize("part", ["<a ", "<div>", "<div class=nav>", '<a x="', "<!-- >", "</p", "&#", "<![x >", "<![cdata[ >", "<![>", "<p", "<a x='>"])
+def test_malformed_pages_take_time_in_proportion(part):
+    """Made-up pages of half a megabyte that open something again and again."""
+    page = "<article><p>" + "Plain words of the article. " * 9 + "</p></article>" + part * (500_000 // len(part))
+    start = time.monotonic()
+    text = main_text(page)
+    assert text.startswith("Plain words") and time.monotonic() - start < 20
