@@ -5,19 +5,22 @@ words at most, padded with nulls. Only these longest windows are counted. A ROLL
 columns adds up the counts of shorter and shorter beginnings, which are the counts of all shorter
 phrases, since each occurrence of a phrase begins one window.
 
-Nearly all windows are rare, so windows end before the first pair of words that is rare for
-certain. A first pass tells these: it counts words and pairs in a fixed number of counters by their
-hash. Pairs may share a counter, so the counters only ever let too much through, never too
-little, and what is returned rests on exact counts alone."""
+Nearly all windows are rare, so a window ends before the word that makes it rare for certain. Two
+passes over the texts tell where: the first counts words and pairs in a fixed number of counters by
+their hash, the second longer phrases whose pairs are all frequent. Phrases may share a counter, so
+the counters only ever let too much through, never too little, and what is returned rests on exact
+counts alone. With texts of many billion words, more counters save shuffling."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import islice
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,7 +30,7 @@ from carepath.llm.text_bytes import text_groups
 #: Words of the longest phrases.
 MOST = 4
 #: Two to this power is the number of counters; their outcome, one bit each, goes to every worker.
-COUNTERS = 29
+COUNTERS = 28
 #: The same for the counters that one task holds at a time.
 SLICE = 22
 #: Bytes of text worked through at a time.
@@ -77,11 +80,28 @@ class Words:
             back[:1] = 1
             sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum((letters + np.uint64(1)) * powers[:-1])))
             h = (sums[offsets[1:]] - sums[offsets[:-1]]) * np.cumprod(back)[offsets[:-1]]
-            self.hash = _mixed(h + size.astype(np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F) + lang[self.row])
-
-    def pairs(self) -> np.ndarray:
-        """Hashes of each word with the next one."""
-        return _mixed(self.hash * np.uint64(FACTOR) + np.roll(self.hash, -1))
+            self.lang = lang[self.row]
+            self.hash = _mixed(h + size.astype(np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F) + self.lang)
+
+    def windows(self, known: Sequence[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For windows of one to ``MOST`` words, which words start one that may be frequent, and a
+        hash of each. ``known`` holds the bits of the counters for one and two words, then for
+        three and four, as far as they are known."""
+        n, window, pairs = len(self.hash), self.hash, np.zeros(0, bool)
+        start = np.ones(n, bool)
+        for size in range(1, MOST + 1):
+            if size > 1:
+                last = size - 2  # the last pair of the window starts so many words later
+                after = (self.follows if size == 2 else pairs)[last:]
+                start = start & np.concatenate((after, np.zeros(min(last, n), bool)))
+                window = _mixed(window * np.uint64(FACTOR) + np.roll(self.hash, 1 - size))
+            level = (size - 1) // 2
+            if level < len(known):
+                bits, at = known[level], window >> np.uint64(64 - (len(known[level]) * 8).bit_length() + 1)
+                start = start & ((bits[at >> np.uint64(3)] << (at & np.uint64(7)).astype(np.uint8)) & 128 > 0)
+            if size == 2:
+                pairs = start
+            yield start, window
 
 
 def _read(batch: pa.RecordBatch) -> Iterator[tuple[Words, pa.Array]]:
@@ -93,14 +113,21 @@ def _read(batch: pa.RecordBatch) -> Iterator[tuple[Words, pa.Array]]:
         yield Words(data, at, lang[first : first + len(at) - 1]), langs.slice(first, len(at) - 1)
 
 
-def frequent_hashes(spark: SparkSession, texts: DataFrame, least: int, counters: int = COUNTERS) -> bytes:
-    """One bit for each counter, set if its words and pairs occur ``least`` times or more in all."""
-    width = min(SLICE, counters)
+def _bits(sent: Sequence[Broadcast]) -> list[np.ndarray]:
+    return [np.frombuffer(s.value, np.uint8) for s in sent]
+
+
+def frequent_hashes(spark: SparkSession, texts: DataFrame, least: int, counters: int, known: Sequence[Broadcast]) -> bytes:
+    """One bit for each counter, set if its phrases occur ``least`` times or more in all. Counts words
+    and pairs, or with the bits of these ``known`` the phrases of three and four words."""
+    width, first = min(SLICE, counters), 2 * len(known)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = _bits(known)
         for batch in batches:
             for words, _ in _read(batch):
-                every = np.concatenate((words.hash, words.pairs()[words.follows])) >> np.uint64(64 - counters)
+                counted = islice(words.windows(bits), first, first + 2)
+                every = np.concatenate([window[start] for start, window in counted]) >> np.uint64(64 - counters)
                 found, times = np.unique(every.astype(np.uint32), return_counts=True)
                 part = (found >> width).astype(np.int32)
                 cuts = np.nonzero(np.diff(part, prepend=-1))[0]
@@ -138,27 +165,19 @@ def phrase_counts(spark: SparkSession, docs: DataFrame, least: int, counters: in
     """(lang, phrase, words, f): how often each phrase of up to ``MOST`` words occurs, if ``least``
     times or more, and in a row with 0 words how many words the language has."""
     texts = docs.select("lang", "text")
-    sent = spark.sparkContext.broadcast(frequent_hashes(spark, texts, least, counters))
+    known: list[Broadcast] = []
+    for _ in range(2):
+        known.append(spark.sparkContext.broadcast(frequent_hashes(spark, texts, least, counters, list(known))))
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = np.frombuffer(sent.value, np.uint8)
-
-        def frequent(h: np.ndarray) -> np.ndarray:
-            at = h >> np.uint64(64 - counters)
-            return (bits[at >> np.uint64(3)] << (at & np.uint64(7)).astype(np.uint8)) & 128 > 0
-
+        bits = _bits(known)
         for batch in batches:
             for words, langs in _read(batch):
                 n = len(words.hash)
-                goes_on = words.follows & frequent(words.pairs())
-                size = frequent(words.hash).astype(np.int64)
-                window = np.where(size > 0, words.hash, _mixed(words.row.astype(np.uint64)))
-                open_ = size > 0
-                for i in range(1, MOST):
-                    open_[: max(0, n - i + 1)] &= goes_on[i - 1 :]
-                    open_[max(0, n - i) :] = False
-                    size += open_
-                    window = np.where(open_, _mixed(window * np.uint64(FACTOR) + np.roll(words.hash, -i)), window)
+                size, window = np.zeros(n, np.int64), _mixed(words.lang)  # rare words count for their language only
+                for start, longer in words.windows(bits):
+                    size += start
+                    window = np.where(start, longer, window)
                 _, at, times = np.unique(window, return_index=True, return_counts=True)
                 at_size = size[at]
                 columns = [

@@ -161,6 +161,10 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataFrame:
-    """``docs`` with one document of each group of near duplicates: the one with the smallest doc_id."""
+    """``docs`` with one document of each group of near duplicates: the one with the smallest doc_id.
+
+    Of rows that repeat a doc_id one stays. Rows without a doc_id can't be told apart and all stay.
+    """
     kept = near_duplicate_groups(spark, docs, shingle, radius).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    one_each = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return one_each.select(*docs.columns).union(docs.where("doc_id is null"))

@@ -51,9 +51,9 @@ def propagate(spark: SparkSession, links: DataFrame, seeds: DataFrame, precise:
     """(host, kind, score): personalised PageRank of every host reached from ``seeds``
     (host, kind, score), along the links for kind ``trust`` and against them for ``distrust``.
 
-    Each pass carries what hosts gained in the last one a link further. It ends when no host gains
-    more than ``precise`` of its own score, so neither the number of seeds nor that of links matters,
-    and every host that links lead to is reached.
+    Each pass carries what hosts gained in the last one a link further, where that is more than
+    ``precise`` of a seed's score of 1. A gain shrinks with each link, so there are some 60 passes at
+    most, however long the chains of links are, and seeds elsewhere change nothing.
     """
     one_way = [
         links.select(F.lit("trust").alias("kind"), F.col("source").alias("host"), F.col("target").alias("next"), "links"),
@@ -64,9 +64,9 @@ def propagate(spark: SparkSession, links: DataFrame, seeds: DataFrame, precise:
     steps = stored(spark, steps.join(total, ["kind", "host"]).withColumn("share", F.col("links") / F.col("total")), "host_links")
     own = (F.col("score") * (1 - DAMPING)).alias("score")
     ranks = stored(spark, seeds.select("host", "kind", own, own.alias("gain")), "ranks")
-    while not ranks.where(F.col("gain") > precise * F.col("score")).isEmpty():
+    while not ranks.where(F.col("gain") > precise).isEmpty():
         gain = F.col("gain") * F.col("share") * DAMPING
-        passed = steps.join(ranks.where("gain > 0"), ["kind", "host"]).select(
+        passed = steps.join(ranks.where(F.col("gain") > precise), ["kind", "host"]).select(
             F.col("next").alias("host"), "kind", gain.alias("score"), gain.alias("gain")
         )
         both = ranks.withColumn("gain", F.lit(0.0)).union(passed)
@@ -93,8 +93,7 @@ def judge_urls(spark: SparkSession, pages: DataFrame, allow: list[str], block: l
     hosts = judged.where("host != ''").groupBy("host").agg(share("allow").alias("good"), share("block").alias("bad"))
     kind = F.when(F.col("bad") > 0.5, "distrust").when(F.col("good") > 0, "trust")
     seeds = hosts.select("host", kind.alias("kind")).where("kind is not null")
-    sizes = seeds.groupBy("kind").agg((1 / F.count("*")).alias("score"))
-    ranks = propagate(spark, host_links(judged), seeds.join(sizes, "kind").select("host", "kind", "score"))
+    ranks = propagate(spark, host_links(judged), seeds.withColumn("score", F.lit(1.0)))
     signed = F.when(F.col("kind") == "distrust", F.col("score")).otherwise(-F.col("score"))
     bad = ranks.groupBy("host").agg(F.sum(signed).alias("excess")).where("excess > 0").select("host", F.lit("block").alias("by_links"))
     bad = stored(spark, bad, "distrusted")

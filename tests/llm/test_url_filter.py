@@ -2,6 +2,8 @@ from __future__ import annotations
 
 from collections import Counter
 
+from carepath.llm import url_filter
+from carepath.llm.storage import stored
 from carepath.llm.url_filter import judge_urls
 
 SCHEMA = "host string, page_id long, url string, html string, rule int"
@@ -65,3 +67,24 @@ def test_distrust_spreads_as_far_among_many_seeds(spark):
     web = {"a.net": "b.net", "b.net": "c.net", "c.net": "0.evil"} | {f"{i}.{end}": "" for i in range(12_000) for end in ("org", "evil")}
     rows = [(i, f"http://{host}/", f"<a href='http://{to}/'>x</a>" if to else None) for i, (host, to) in enumerate(web.items())]
     assert [r[4] for r in judge(spark, rows, ["org/"], ["evil/"]) if r[1] in ("a.net", "b.net", "c.net")] == ["block"] * 3
+
+
+def test_unlinked_seeds_change_no_verdict(spark):
+    page = "<a href='http://{}/'>x</a>".format
+    rows = [(0, "http://both.net/", page("good.org") + page("bad.evil")), (1, "http://good.org/", page("both.net")), (2, "http://bad.evil/", "")]
+    for kind in ("org", "evil"):
+        more = [(10 + i, f"http://other{i}.{kind}/", "") for i in range(6)]
+        found = {r[1]: r[4] for r in judge(spark, rows + more, ["org/"], ["evil/"])}
+        assert found["both.net"] == {r[1]: r[4] for r in judge(spark, rows, ["org/"], ["evil/"])}["both.net"]
+
+
+def test_passes_do_not_grow_with_chains(spark, monkeypatch):
+    counts = []
+    for length in (80, 400):
+        tables = []
+        monkeypatch.setattr(url_filter, "stored", lambda s, df, name: tables.append(name) or stored(s, df, name))
+        links = spark.createDataFrame([(f"h{i + 1}", f"h{i}", 1) for i in range(length)], "source string, target string, links long")
+        seeds = spark.createDataFrame([("h0", "distrust", 1.0)], "host string, kind string, score double")
+        url_filter.propagate(spark, links, seeds, precise=0.05)
+        counts.append(len(tables))
+    assert counts[0] == counts[1] < 25
