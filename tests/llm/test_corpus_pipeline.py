@@ -48,7 +48,7 @@ def test_each_stage_takes_effect(spark, scratch):
     assert 1003 in ids["near_duplicates"] and 1004 not in ids["near_duplicates"]
     assert ids["near_duplicates"].count(1006) == 1 and None in ids["near_duplicates"]
     assert set(ids["near_duplicates"]) - set(ids["benchmark"]) == {1005}
-    assert {r.doc_id for r in kept["packing"].select("doc_id").distinct().collect()} == set(ids["benchmark"])
+    assert {r.doc_id for r in kept["packing"].select("doc_id").distinct().collect()} == set(ids["benchmark"]) - {None}  # places need an id
 
 
 def test_empty_tables(spark, scratch):
