@@ -187,7 +187,8 @@ def phrase_counts(spark: SparkSession, docs: DataFrame, least: int, counters: in
                 yield pa.RecordBatch.from_arrays([lang, *columns, pa.array(times)], ["lang", *WORDS, "n"])
 
     schema = f"lang string, {', '.join(f'{w} string' for w in WORDS)}, n long"
-    sums = texts.mapInArrow(windows, schema).rollup("lang", *WORDS).agg(F.sum("n").alias("f"), F.grouping_id().alias("g"))
+    longest = texts.mapInArrow(windows, schema).groupBy("lang", *WORDS).agg(F.sum("n").alias("n"))
+    sums = longest.rollup("lang", *WORDS).agg(F.sum("n").alias("f"), F.grouping_id().alias("g"))
     # A sum over the first k words, the rest rolled up; a window shorter than k has a null there.
     phrase, words = F.concat_ws(" ", *WORDS), F.lit(MOST) - F.bit_count("g").cast("int")
     whole = F.lit(True)
