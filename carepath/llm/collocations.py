@@ -180,14 +180,15 @@ def phrase_counts(spark: SparkSession, docs: DataFrame, least: int, counters: in
                     window = np.where(start, longer, window)
                 _, at, times = np.unique(window, return_index=True, return_counts=True)
                 at_size = size[at]
-                columns = [
-                    words.strings.take(pa.array(np.minimum(at + i, n - 1), mask=at_size <= i)).cast(pa.string()) for i in range(MOST)
-                ]
+                parts = [words.strings.take(pa.array(np.minimum(at + i, n - 1), mask=at_size <= i)) for i in range(MOST)]
+                joined = pc.binary_join_element_wise(*parts, pa.scalar(" ", pa.large_string()), null_handling="skip").cast(pa.string())
                 lang = langs.take(pa.array(words.row[at]))
-                yield pa.RecordBatch.from_arrays([lang, *columns, pa.array(times)], ["lang", *WORDS, "n"])
+                yield pa.RecordBatch.from_arrays([lang, joined, pa.array(times)], ["lang", "window", "n"])
 
-    schema = f"lang string, {', '.join(f'{w} string' for w in WORDS)}, n long"
-    longest = texts.mapInArrow(windows, schema).groupBy("lang", *WORDS).agg(F.sum("n").alias("n"))
+    # Equal windows are added up as one text each, which takes less room than a column for each word.
+    longest = texts.mapInArrow(windows, "lang string, window string, n long").groupBy("lang", "window").agg(F.sum("n").alias("n"))
+    word = F.split(F.when(F.col("window") != "", F.col("window")), " ")
+    longest = longest.select("lang", *[F.get(word, F.lit(i)).alias(w) for i, w in enumerate(WORDS)], "n")
     sums = longest.rollup("lang", *WORDS).agg(F.sum("n").alias("f"), F.grouping_id().alias("g"))
     # A sum over the first k words, the rest rolled up; a window shorter than k has a null there.
     phrase, words = F.concat_ws(" ", *WORDS), F.lit(MOST) - F.bit_count("g").cast("int")
