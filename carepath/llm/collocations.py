@@ -29,10 +29,11 @@ from carepath.llm.text_bytes import text_groups
 
 #: Words of the longest phrases.
 MOST = 4
-#: Two to this power is the number of counters; their outcome, one bit each, goes to every worker.
+#: Two to this power is the number of counters. Each task that counts holds them all, in a byte each;
+#: their outcome, one bit each, goes to every worker.
 COUNTERS = 28
-#: The same for the counters that one task holds at a time.
-SLICE = 22
+#: The same for the counters that are added up together over all tasks.
+SLICE = 19
 #: Bytes of text worked through at a time.
 GROUP = 1 << 20
 
@@ -117,46 +118,56 @@ def _bits(sent: Sequence[Broadcast]) -> list[np.ndarray]:
     return [np.frombuffer(s.value, np.uint8) for s in sent]
 
 
+def _packed(total: np.ndarray, width: int, codec: pa.Codec) -> pa.RecordBatch:
+    """The counters above zero, by slices: their gaps, one byte of all after the other, then their counts."""
+    rows = []
+    for part, counts in enumerate(total.reshape(-1, 1 << width)):
+        at = np.flatnonzero(counts)
+        if len(at):
+            gaps = np.diff(at, prepend=0).astype("<u4").view(np.uint8).reshape(-1, 4).T
+            rows.append((part, len(at), codec.compress(gaps.tobytes() + counts[at].tobytes(), asbytes=True)))
+    part, size, counts = zip(*rows, strict=True) if rows else ((), (), ())
+    return pa.RecordBatch.from_arrays([pa.array(part, pa.int32()), pa.array(size, pa.int32()), pa.array(counts, pa.binary())], ["part", "size", "counts"])
+
+
 def frequent_hashes(spark: SparkSession, texts: DataFrame, least: int, counters: int, known: Sequence[Broadcast]) -> bytes:
     """One bit for each counter, set if its phrases occur ``least`` times or more in all. Counts words
-    and pairs, or with the bits of these ``known`` the phrases of three and four words."""
+    and pairs, or with the bits of these ``known`` the phrases of three and four words.
+
+    A task holds all counters, which stop at ``least``, and sends each of them once at most."""
     width, first = min(SLICE, counters), 2 * len(known)
+    kind = np.min_scalar_type(least)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = _bits(known)
+        bits, total = _bits(known), np.zeros(1 << counters, kind)
         for batch in batches:
             for words, _ in _read(batch):
                 counted = islice(words.windows(bits), first, first + 2)
                 every = np.concatenate([window[start] for start, window in counted]) >> np.uint64(64 - counters)
                 found, times = np.unique(every.astype(np.uint32), return_counts=True)
-                part = (found >> width).astype(np.int32)
-                cuts = np.nonzero(np.diff(part, prepend=-1))[0]
-                ends = [*cuts[1:].tolist(), len(found)]
-                spans = list(zip(cuts.tolist(), ends, strict=True)) if len(found) else []
-                times = np.minimum(times, least).astype(np.uint32)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(part[cuts]), pa.array([found[a:b].tobytes() for a, b in spans], pa.binary()), pa.array([times[a:b].tobytes() for a, b in spans], pa.binary())],
-                    ["part", "found", "times"],
-                )
+                total[found] = np.minimum(total[found] + times, least)
+        yield _packed(total, width, pa.Codec("zstd"))
 
     def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        part, total = -1, np.zeros(1 << width, np.int64)
+        codec, part, total = pa.Codec("zstd"), -1, np.zeros(1 << width, np.int64)
         for batch in batches:
-            for number, found, times in zip(batch["part"], batch["found"], batch["times"], strict=True):
+            for number, size, counts in zip(batch["part"], batch["size"], batch["counts"], strict=True):
                 if number != part:
                     if part >= 0:
                         yield pd.DataFrame({"part": [part], "bits": [np.packbits(total >= least).tobytes()]})
                         total[:] = 0
                     part = number
-                total[np.frombuffer(found, np.uint32) & ((1 << width) - 1)] += np.frombuffer(times, np.uint32)
+                plain = codec.decompress(counts, size * (4 + kind.itemsize), asbytes=True)
+                gaps = np.frombuffer(plain, np.uint8, 4 * size).reshape(4, size).T.copy().view("<u4")
+                total[np.cumsum(gaps[:, 0])] += np.frombuffer(plain, kind, offset=4 * size)
         if part >= 0:
             yield pd.DataFrame({"part": [part], "bits": [np.packbits(total >= least).tobytes()]})
 
-    counted = texts.mapInArrow(count, "part int, found binary, times binary")
+    counted = texts.mapInArrow(count, "part int, size int, counts binary")
     slices = counted.repartition("part").sortWithinPartitions("part").mapInPandas(add, "part int, bits binary")
     size = (1 << width) // 8
     bits = bytearray(size << (counters - width))
-    for row in slices.toLocalIterator():
+    for row in slices.collect():  # one bit for each counter, whatever the size of the texts
         bits[row.part * size : (row.part + 1) * size] = row.bits
     return bytes(bits)
 
