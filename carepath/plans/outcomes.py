@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from carepath import schema as S
 from carepath.functions import columns as C
-from carepath.operators import dependencies, matching, resampling, sequences, shrinkage
+from carepath.operators import communities, dependencies, matching, resampling, sequences, shrinkage
 from carepath.plans.prepare import PREPARED_SQL, prepared_rows
 from carepath.plans.workspace import run_dir
 from carepath.sources import files
@@ -164,6 +164,26 @@ def expected_further_encounters(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
+def diagnosis_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of diagnosis codes that tend to be recorded for the same encounter, as found in the data.
+
+    Spark counts the pairs of codes over all encounters. The grouping works on these counts, whose
+    number depends on the list of codes and not on that of encounters. Codes that only occur alone
+    are left out.
+    """
+    rows = prepared_rows(spark, data_dir).select(F.array("diag_1", "diag_2", "diag_3").alias("codes"))
+    counts = communities.co_occurrences(rows, "codes").toArrow().to_pandas()
+    alone = counts["x"] == counts["y"]
+    pairs, held = counts[~alone], counts[alone].set_index("x")["n"]
+    codes = np.unique(np.concatenate([pairs["x"], pairs["y"]]))
+    found = []
+    if len(codes):
+        x, y = np.searchsorted(codes, pairs["x"]), np.searchsorted(codes, pairs["y"])
+        group = communities.modular_groups(x, y, pairs["n"].to_numpy(float), len(codes))
+        found = [(str(c), int(held[c]), int(g)) for c, g in zip(codes, group)]
+    return spark.createDataFrame(found, "code string, encounters bigint, community bigint")
+
+
 def column_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which columns of the encounter extract determine others, with at most a tenth of exceptions."""
     rows = load_encounters(spark, data_dir).distinct()

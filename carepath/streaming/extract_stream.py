@@ -23,7 +23,7 @@ import uuid
 from collections.abc import Callable, Collection
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -84,7 +84,7 @@ def _dynamic_overwrite(df: DataFrame, path: str, partition_by: list[str]) -> Non
     )
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Store what a micro-batch gives; a replay replaces it."""
     _dynamic_overwrite(df.withColumn("batch_id", F.lit(batch_id).cast("bigint")), path, ["batch_id"])
 
@@ -113,29 +113,35 @@ class DeliveryLog:
         self.waiting = f"{root}/waiting"
         self.quarantine = f"{root}/quarantine"
 
-    def _known_headers(self, spark: SparkSession) -> DataFrame:
+    def _known_headers(self, spark: SparkSession, received: Column | None = None) -> DataFrame:
         lines = spark.read.schema(_BATCH_LINE_SCHEMA).parquet(self.headers)
-        return X.delivery_headers(X.stored_lines(lines))
+        return X.delivery_headers(X.stored_lines(lines if received is None else lines.where(received)))
 
     def parse(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """The batch's data lines as ``extracts.parse`` gives them, with the earlier lines whose
-        header this batch brings."""
+        header this batch brings.
+
+        Of what earlier batches stored, only deliveries from the time span of this batch are read.
+        """
         spark = batch.sparkSession
+        at = F.unix_micros("received_at")
+        span = [F.timestamp_micros(F.lit(t).cast("bigint")) for t in batch.agg(F.min(at), F.max(at)).first()]
+        received = F.col("received_at").between(*span)
         heads = batch.where(F.col("line_number") == 1)
         data = batch.where(F.col("line_number") > 1)
-        _write_batch(heads, self.headers, batch_id)
-        known = self._known_headers(spark)
-        _write_batch(data.join(known, list(X.DELIVERY), "left_anti"), self.waiting, batch_id)
+        write_batch(heads, self.headers, batch_id)
+        known = self._known_headers(spark, received)
+        write_batch(data.join(known, list(X.DELIVERY), "left_anti"), self.waiting, batch_id)
         waited = (
             spark.read.schema(_BATCH_LINE_SCHEMA).parquet(self.waiting)
-            .where(F.col("batch_id") != batch_id)
+            .where((F.col("batch_id") != batch_id) & received)
             .drop("batch_id")
             .join(heads.select(*X.DELIVERY), list(X.DELIVERY), "left_semi")
         )
         return X.parse(data.unionByName(waited), known)
 
     def store_invalid(self, parsed: DataFrame, batch_id: int) -> None:
-        _write_batch(X.invalid_lines(parsed), self.quarantine, batch_id)
+        write_batch(X.invalid_lines(parsed), self.quarantine, batch_id)
 
     def quarantined(self, spark: SparkSession) -> DataFrame:
         """Every invalid line landed so far, once, with the first reason it fails."""

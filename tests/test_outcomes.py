@@ -10,7 +10,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from carepath.operators import dependencies, shrinkage
+from carepath.operators import communities, dependencies, shrinkage
 from carepath.plans import outcomes, prepare
 from tests.sqlcheck import assert_same
 from tests.test_stored_inputs import _extract
@@ -186,3 +186,45 @@ def test_dependencies_equal_counting_exceptions(spark, scratch):
                 want[a, b] = exceptions, 1 - exceptions / others
     got = {(r[0], r[1]): (r[2], r[3]) for r in dependencies.column_dependencies(table, names, store).collect()}
     assert got == want and ("town", "land") in got and ("town", "nearly") in got
+
+
+def _modularity(weight: np.ndarray, group: np.ndarray) -> float:
+    share = weight / weight.sum()
+    degree = share.sum(axis=1)
+    return ((share - np.outer(degree, degree)) * (group[:, None] == group)).sum()
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_no_move_or_merge_improves_the_groups(seed):
+    rng = np.random.default_rng(seed)
+    nodes, kinds = 40, rng.integers(0, 4, 40)
+    weight = np.triu(rng.poisson(np.where(kinds[:, None] == kinds, 2 + seed, 1)), 1)
+    weight[:, :5] = weight[:5] = 0
+    weight[np.arange(5), np.arange(5) + 5] = 1  # nodes with one neighbour
+    x, y = weight.nonzero()
+    group = communities.modular_groups(x, y, weight[x, y].astype(float), nodes)
+    weight = weight + weight.T
+    reached = _modularity(weight, group)
+    assert reached > 0
+    for node in range(nodes):
+        for other in range(group.max() + 2):
+            assert _modularity(weight, np.where(np.arange(nodes) == node, other, group)) < reached + 1e-8
+    for a, b in combinations(range(group.max() + 1), 2):
+        assert _modularity(weight, np.where(group == b, a, group)) < reached + 1e-8
+
+
+def test_diagnoses_recorded_together_form_a_community(spark, scratch):
+    # Made-up encounters: two groups of codes with one link, a repeated code, one that stands alone.
+    codes = [("250", "401", "272")] * 3 + [("486", "491", "486")] * 3 + [("250", "486", None), ("V57", "?", "V57")]
+    _extract(spark, [dict(encounter_id=i, diag_1=a, diag_2=b, diag_3=c) for i, (a, b, c) in enumerate(codes)], scratch)
+    got = {r["code"]: r for r in outcomes.diagnosis_communities(spark, scratch).collect()}
+    assert {c: r["encounters"] for c, r in got.items()} == {"250": 4, "401": 3, "272": 3, "486": 4, "491": 3}
+    groups = defaultdict(set)
+    for r in got.values():
+        groups[r["community"]].add(r["code"])
+    assert sorted(map(sorted, groups.values())) == [["250", "272", "401"], ["486", "491"]]
+
+
+def test_communities_of_an_empty_extract(spark, scratch):
+    _extract(spark, [], scratch)
+    assert outcomes.diagnosis_communities(spark, scratch).count() == 0

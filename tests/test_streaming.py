@@ -12,6 +12,7 @@ from carepath import schema as S
 from carepath.plans.extracts import merged_encounters
 from carepath.sources import extracts as X
 from carepath.streaming import extract_stream as XS
+from carepath.streaming import overdue_repairs
 from tests.test_extracts import _line, _lines, _row
 
 BASE = datetime(2026, 5, 4, 6, 0, tzinfo=timezone.utc)
@@ -120,3 +121,27 @@ def test_a_stopped_write_leaves_the_table_as_it_was(spark, scratch, monkeypatch)
     assert sum(r["total_cases"] for r in resumed.readmission_rate_by_diagnosis(spark).collect()) == 5
     resumed.apply(d1, 0)
     assert {r["encounter_id"]: r["readmitted"] for r in resumed.read(spark).collect()}[3] == "<30"
+
+
+def test_lines_not_repaired_within_a_week_raise_an_alert(spark, scratch):
+    # Made-up deliveries. Rejected: 1 is repaired on the last day, 2 too late, 3 never, 4 is not due yet.
+    week = 168
+    bad = [_row(eid=str(i), time_in_hospital="n/a") for i in (1, 2, 3)]
+    deliveries = [
+        _delivery(spark, "feed/1.csv", [*bad, _row(eid="x"), _row(eid="5")], 0),
+        _delivery(spark, "feed/2.csv", [_row(eid="1"), _row(eid="4", time_in_hospital="n/a")], week),
+        _delivery(spark, "feed/3.csv", [_row(eid="2")], week + 1),
+    ]
+    landing, root = os.path.join(scratch, "landing"), os.path.join(scratch, "state")
+    found = []
+    for i, delivery in enumerate(deliveries):
+        # The header of the first delivery lands after its lines.
+        parts = [delivery.where("line_number > 1"), delivery.where("line_number = 1")] if i == 0 else [delivery]
+        for k, part in enumerate(parts):
+            part.coalesce(1).write.parquet(f"{landing}/{i}{k}")
+            alerts = overdue_repairs.stream_overdue_repairs(spark, f"{landing}/*", root)
+            found.append([(r["encounter_id"], r["reason"], r["line_number"]) for r in alerts.read(spark).collect()])
+    assert found[:3] == [[], [], []]
+    assert sorted(found[3]) == [(2, "bad_integer", 3), (3, "bad_integer", 4)]
+    alerts.apply(deliveries[2], 3)  # a batch that runs again
+    assert alerts.read(spark).count() == 2
