@@ -8,13 +8,14 @@ to. Vectors that share a cell in any table are compared by their exact cosine.""
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import combinations, product
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from carepath.llm.components import connected_components, star_labels
 from carepath.llm.storage import stored
@@ -81,21 +82,27 @@ def cell_keys(unit: np.ndarray) -> np.ndarray:
     return np.concatenate(out) if out else np.empty((0, TABLES * (PROBES + 1)), np.int64)
 
 
-def _encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """(vec_id, vector, keys): the unit vector in double precision, or null if it has no direction."""
+def unit_vectors(x: np.ndarray) -> np.ndarray:
+    """Each row scaled to length 1, in double precision."""
+    x = x / np.abs(x).max(axis=1, keepdims=True).astype(float)
+    return x / np.linalg.norm(x, axis=1, keepdims=True)
+
+
+def _encode(batches: Iterator[pd.DataFrame], number: str) -> Iterator[pd.DataFrame]:
+    """(vec_id, vector, keys): the vector as bytes of the type ``number``, or null if it has no direction."""
     for batch in batches:
         vectors = [None if v is None else np.array(v, dtype=float) for v in batch["embedding"]]  # a null is NaN
         with np.errstate(all="ignore"):
             norms = np.array([0.0 if v is None or not np.isfinite(v).all() else np.linalg.norm(v / (np.abs(v).max(initial=0) or 1)) for v in vectors])
-        units: list[bytes | None] = [None] * len(batch)
+        found: list[bytes | None] = [None] * len(batch)
         keys: list[np.ndarray | None] = [None] * len(batch)
         sizes = np.array([0 if v is None else len(v) for v in vectors])
         for size in np.unique(sizes[norms > 0]):
             at = np.nonzero((norms > 0) & (sizes == size))[0]
-            unit = np.stack([vectors[i] / np.abs(vectors[i]).max() / norms[i] for i in at])
-            for i, u, k in zip(at, unit, cell_keys(unit), strict=True):
-                units[i], keys[i] = u.tobytes(), np.unique(k)
-        yield pd.DataFrame({"vec_id": batch["vec_id"], "vector": units, "keys": keys})
+            x = np.stack([vectors[i] for i in at])
+            for i, v, k in zip(at, x.astype(number), cell_keys(unit_vectors(x)), strict=True):
+                found[i], keys[i] = v.tobytes(), np.unique(k)
+        yield pd.DataFrame({"vec_id": batch["vec_id"], "vector": found, "keys": keys})
 
 
 def near_vectors(spark: SparkSession, vectors: DataFrame, cosine: float = 0.9, part: int = PART) -> DataFrame:
@@ -108,14 +115,16 @@ def near_vectors(spark: SparkSession, vectors: DataFrame, cosine: float = 0.9, p
     ignored; rows that repeat a vec_id count as several vectors.
     """
     rows = vectors.where("vec_id is not null").select("vec_id", "embedding")
-    rows = stored(spark, rows.mapInPandas(_encode, "vec_id long, vector binary, keys array<long>"), "vectors")
+    single = vectors.schema["embedding"].dataType == T.ArrayType(T.FloatType())
+    number = "<f4" if single else "<f8"
+    rows = stored(spark, rows.mapInPandas(partial(_encode, number=number), "vec_id long, vector binary, keys array<long>"), "vectors")
     first = F.min(F.struct(F.col("vec_id").alias("id"), "keys")).alias("first")
     different = rows.where("vector is not null").groupBy("vector").agg(first, F.count("*").alias("copies"))
     different = stored(spark, different.select("first.*", "vector", "copies"), "different_vectors")
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for tile in groups(batches):
-            unit = np.frombuffer(b"".join(tile["vector"])).reshape(len(tile["id"]), -1)
+            unit = unit_vectors(np.frombuffer(b"".join(tile["vector"]), number).reshape(len(tile["id"]), -1))
             near = unit @ unit.T >= cosine
             if tile["part_a"][0] != tile["part_b"][0]:
                 near &= tile["part"][:, None] != tile["part"]
@@ -128,6 +137,7 @@ def near_vectors(spark: SparkSession, vectors: DataFrame, cosine: float = 0.9, p
                 yield pd.DataFrame({"id": tile["id"], "links": links, "root": tile["id"][root]})[found]
 
     dealt = tiled(different.select("id", F.explode("keys").alias("key")), part).join(different, "id")
+    dealt = dealt.withColumn("keys", F.filter("keys", lambda k: k < F.col("key")))  # all that first_meeting needs
     found = stored(spark, by_tile(dealt).mapInPandas(compare, "id long, links long, root long"), "near_vectors")
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
     groups_ = connected_components(spark, found.select(F.col("id").alias("a"), F.col("root").alias("b")))

@@ -12,20 +12,24 @@ import numpy as np
 
 #: Words whose ids a worker process keeps (some 200 bytes each).
 KEPT_WORDS = 1_000_000
+#: Characters of the longest such word. Text without spaces makes long ones, which hardly repeat.
+KEPT_LENGTH = 40
 #: A run of Latin-1 letters, then ASCII punctuation but no apostrophe.
 PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
 PROBES = ["one", "Two,", "ÉTÉ!!", "straße.", "3,", "it's", "a-b", "&&&", "naïve)."]
 
 
 class KeptIds(dict):
-    """The ids of each word asked for, encoded when it is first seen."""
+    """The ids of each word asked for. Those of a short word are kept when it is first seen."""
 
     def __init__(self, encode: Callable[[str], bytes]):
         super().__init__({"": b""})
         self.encode = encode
 
     def __missing__(self, word: str) -> bytes:
-        ids = self[word] = self.encode(word)
+        ids = self.encode(word)
+        if len(word) <= KEPT_LENGTH:
+            self[word] = ids
         return ids
 
 

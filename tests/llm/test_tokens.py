@@ -36,6 +36,12 @@ def test_ids_equal_those_of_the_whole_text(name):
         assert ids.tolist() == tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
+def test_only_short_words_are_kept():
+    encoder = TextEncoder(WORDS)
+    list(encoder.encode(["short " + "一" * 5000, "x" * 3000 + "."]))
+    assert "short" in encoder.kept and max(map(len, [*encoder.kept, *encoder.runs])) < 100
+
+
 def test_file_round_trip_and_damage():
     docs = [(-5, np.arange(10)), (3, np.array([], int)), (9, np.full(100_000, 49_000))]
     out = io.BytesIO()
