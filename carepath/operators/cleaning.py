@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from carepath import schema
 from carepath.functions.columns import nullify as _nullify
+from carepath.operators.joins import KEYS_LIMIT
 
 
 def nullify(
@@ -68,14 +69,29 @@ def dedupe(df: DataFrame, key: str = "encounter_id") -> DataFrame:
     return df.dropDuplicates([key])
 
 
-def drop_repeats(df: DataFrame) -> DataFrame:
+def split_repeats(df: DataFrame, key: str | None = None, most: int = KEYS_LIMIT) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` (the whole row, if None) occurs once, and all others.
+
+    Only hashes of the keys are shuffled; those that repeat are counted first, then broadcast.
+    Equal keys never part; a few single rows may be among the others. With over ``most`` repeated
+    keys all rows are. ``df`` is read several times: pass stored rows.
+    """
+    hashed = F.xxhash64(*[F.col(c) for c in ([key] if key else df.columns)])
+    repeated = df.select(hashed.alias("_key")).groupBy("_key").count().where("count > 1").select("_key")
+    if repeated.count() > most:
+        return df.where(F.lit(False)), df
+    repeated = F.broadcast(repeated)
+    return df.join(repeated, hashed == F.col("_key"), "left_anti"), df.join(repeated, hashed == F.col("_key"), "left_semi")
+
+
+def drop_repeats(df: DataFrame, key: str | None = None) -> DataFrame:
     """Drop rows that repeat an earlier row in every column.
 
-    For jobs that keep every column. Equal to ``dedupe`` when rows sharing a key
-    are identical copies, but planned as a hash aggregate whose keys are the
-    columns themselves: ``dedupe`` keeps string columns in aggregation buffers,
-    which Spark can only sort-aggregate. ``dedupe`` stays the choice for narrow
-    reports, because column pruning removes the buffers a report does not read,
-    whereas every column here is a grouping key and is shuffled.
+    For jobs that keep every column of a stored table. Only rows whose ``key`` occurs again are
+    shuffled whole and compared; naming a column with few repeats spares hashing the others.
+    The comparison is a hash aggregate whose keys are the columns themselves: ``dedupe`` keeps
+    string columns in aggregation buffers, which Spark can only sort-aggregate. ``dedupe`` stays
+    the choice for narrow reports, because column pruning removes the buffers a report does not read.
     """
-    return df.distinct()
+    once, others = split_repeats(df, key)
+    return once.unionByName(others.distinct())

@@ -73,10 +73,10 @@ def prepare(encounters: DataFrame, whole_rows: bool = False) -> DataFrame:
     Only exact repeats are dropped. The result has the 50 encounter columns
     followed by admission_type_desc, total_visits, readmission_flag, age_group
     and diag_1_category. ``whole_rows`` suits jobs that keep every column: the
-    repeats are found by a hash aggregate over the whole row instead of by key
+    only rows that share their encounter_id are then shuffled and compared
     (see ``cleaning.drop_repeats``).
     """
-    rows = cleaning.drop_repeats(encounters) if whole_rows else cleaning.dedupe(encounters)
+    rows = cleaning.drop_repeats(encounters, "encounter_id") if whole_rows else cleaning.dedupe(encounters)
     rows = derive(clean(rows))
     return rows.select(*[c for c in schema.PREPARED_COLUMNS if c in rows.columns])
 

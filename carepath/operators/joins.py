@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 # Largest lookup ever broadcast: rows, and bytes of its values.
 BROADCAST_ROW_LIMIT = 1_000_000
 BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
+# Most keys ever broadcast on their own.
+KEYS_LIMIT = 10_000_000
 
 
 def _value_bytes(df: DataFrame) -> Column:
@@ -47,6 +49,11 @@ def sized_broadcast(
     return F.broadcast(df) if within_size(df, rows, size_bytes) else df
 
 
+def broadcast_keys(keys: DataFrame) -> DataFrame:
+    """``keys``, one column of numbers that picks rows of a large table, broadcast if they fit."""
+    return sized_broadcast(keys, KEYS_LIMIT, 8 * KEYS_LIMIT)
+
+
 def enrich(
     df: DataFrame,
     lookup: DataFrame,

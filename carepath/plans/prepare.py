@@ -25,7 +25,7 @@ def prepared_rows(spark: SparkSession, data_dir: str, whole_rows: bool = False)
     and nothing is stored. Columns that the extract lacks are missing here too.
 
     Pass ``whole_rows=True`` when the job keeps every column (stores, full-row
-    scans): repeats are then dropped by a hash aggregate over the whole row.
+    scans): only rows that share their encounter_id are then shuffled.
     Reports that read a few columns keep the default, which column pruning
     narrows to those columns.
     """
@@ -142,7 +142,7 @@ def drop_invalid_gender(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedupe_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per encounter_id, all 50 columns as stored."""
-    return cleaning.drop_repeats(load_encounters(spark, data_dir)).select(*S.ENCOUNTER_COLUMNS)
+    return cleaning.drop_repeats(load_encounters(spark, data_dir), "encounter_id").select(*S.ENCOUNTER_COLUMNS)
 
 
 AUDIT_COLUMNS = (

@@ -123,6 +123,18 @@ def test_whole_row_repeats_match_key_dedupe(spark):
     assert by_key == whole == [(1, "a", None), (2, None, 5), (3, "", 0)]
 
 
+def test_only_rows_with_repeated_keys_are_compared_whole(spark, scratch):
+    rows = [(1, "a"), (1, "a"), (2, "b"), (None, "c"), (None, "c"), (3, None)]
+    spark.createDataFrame(rows, "id bigint, s string").write.parquet(f"{scratch}/t")
+    df = spark.read.parquet(f"{scratch}/t")
+    once, others = cleaning.split_repeats(df, "id")
+    assert sorted(map(tuple, once.collect())) == [(2, "b"), (3, None)]
+    assert others.count() == 4
+    once, others = cleaning.split_repeats(df, "id", most=1)
+    assert once.count() == 0 and others.count() == 6
+    assert sorted(map(tuple, cleaning.drop_repeats(df, "id").collect()), key=str) == sorted(set(rows), key=str)
+
+
 def test_whole_row_prepare_hash_aggregates(spark, small_dir):
     from carepath.sources.tables import load_encounters
 
