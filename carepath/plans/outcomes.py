@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from carepath import schema as S
 from carepath.functions import columns as C
-from carepath.operators import communities, dependencies, matching, resampling, sequences, shrinkage
+from carepath.operators import cleaning, communities, dependencies, matching, resampling, sequences, shrinkage
 from carepath.plans.prepare import PREPARED_SQL, prepared_rows
 from carepath.plans.workspace import run_dir
 from carepath.sources import files
@@ -186,7 +186,7 @@ def diagnosis_communities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def column_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which columns of the encounter extract determine others, with at most a tenth of exceptions."""
-    rows = load_encounters(spark, data_dir).distinct()
+    rows = cleaning.drop_repeats(load_encounters(spark, data_dir), "encounter_id")
     columns = [c for c in rows.columns if c != "encounter_id"]
     return dependencies.column_dependencies(rows, columns, _storing(spark, "column_dependencies"))
 

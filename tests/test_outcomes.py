@@ -168,10 +168,12 @@ def test_dependencies_equal_counting_exceptions(spark, scratch):
     names = ["pair", "town", "land", "same", "nearly", "free"]
     table = spark.createDataFrame(rows, "pair int, town int, land string, same string, nearly string, free string")
     count = iter(range(9))
+    stored = []
 
     def store(df):
         path = f"{scratch}/{next(count)}"
         df.write.parquet(path)
+        stored.append(spark.read.parquet(path).count())
         return spark.read.parquet(path)
 
     want = {}
@@ -186,6 +188,9 @@ def test_dependencies_equal_counting_exceptions(spark, scratch):
                 want[a, b] = exceptions, 1 - exceptions / others
     got = {(r[0], r[1]): (r[2], r[3]) for r in dependencies.column_dependencies(table, names, store).collect()}
     assert got == want and ("town", "land") in got and ("town", "nearly") in got
+    by_value = dependencies.column_dependencies(table, names, store, wide=30)
+    assert {(r[0], r[1]): (r[2], r[3]) for r in by_value.collect()} == want
+    assert stored == [len(rows)] * 2  # combinations of values, many times the rows, are never stored
 
 
 def _modularity(weight: np.ndarray, group: np.ndarray) -> float:
