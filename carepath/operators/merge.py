@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carepath import schema as S
+from carepath.operators import cleaning
 
 VERSION = "_version"
 ROW = "_row"
@@ -62,10 +63,17 @@ def latest(versions: DataFrame, keep_version: bool = True) -> DataFrame:
     merged = versions.groupBy("encounter_id").agg(
         F.max_by(F.col(ROW), F.col(VERSION)).alias(ROW), F.max(F.col(VERSION)).alias(VERSION)
     )
-    cols = [F.col(f"{ROW}.{c}").alias(c) for c in S.ENCOUNTER_COLUMNS]
-    if keep_version:
-        cols.append(F.col(VERSION))
-    return merged.select(*cols)
+    return merged.select(*_columns(keep_version))
+
+
+def _columns(keep_version: bool) -> list[F.Column]:
+    return [F.col(f"{ROW}.{c}").alias(c) for c in S.ENCOUNTER_COLUMNS] + [F.col(VERSION)] * keep_version
+
+
+def latest_of_stored(versions: DataFrame, keep_version: bool = True) -> DataFrame:
+    """As ``latest``, for stored versions: only encounters with several are shuffled."""
+    once, others = cleaning.split_repeats(versions, "encounter_id")
+    return once.select(*_columns(keep_version)).unionByName(latest(others, keep_version))
 
 
 def history(versions: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carepath import schema as S
-from carepath.operators import merge
+from carepath.operators import joins, merge
 from carepath.plans.workspace import run_dir
 from carepath.sources import extracts as X
 from carepath.sources import files
@@ -79,9 +79,10 @@ def upsert_encounter_extracts(
     current, following = files.table_versions(spark, f"{out}/encounters")
     if current:
         versions = merge.stored_versions(spark.read.parquet(current)).unionByName(merge.line_versions(valid))
-        table = merge.latest(versions, keep_version=True)
     else:
-        table = merged_encounters(load_encounters(spark, data_dir), valid, keep_version=True)
+        bulk = merge.bulk_versions(load_encounters(spark, data_dir))
+        versions = bulk.unionByName(merge.line_versions(valid))
+    table = merge.latest_of_stored(versions)
     path = files.write_parquet(table, following)
     return spark.read.parquet(path).select(*S.ENCOUNTER_COLUMNS)
 
@@ -106,7 +107,7 @@ def roll_back_merged_table(
     later = (version["source"] == 1) & (
         F.struct(version["received_at"].alias("received_at"), version["file_name"].alias("file_name")) > last
     )
-    undone = table.where(later).select("encounter_id")
+    undone = joins.broadcast_keys(table.where(later).select("encounter_id"))
     landed = load(spark, data_dir, "extract_lines").where(by_then)
     restored = merged_encounters(
         load_encounters(spark, data_dir).join(undone, "encounter_id", "left_semi"),

@@ -119,3 +119,22 @@ def test_patterns_of_no_rows(spark):
     assert patterns.frequent_patterns(empty).count() == 0
     bare = spark.createDataFrame([([], 1)], "items array<string>, flag int")
     assert patterns.frequent_patterns(bare).count() == 0
+
+
+def test_merge_of_stored_versions_equals_one_merge_of_all(spark, small_dir, scratch):
+    """Most encounters have one version; those with several keep the latest."""
+    from carepath.operators import merge
+    from carepath.sources.tables import load_encounters
+
+    bulk = merge.bulk_versions(load_encounters(spark, small_dir).limit(60))
+    bulk.write.parquet(f"{scratch}/versions")
+    later = F.struct(
+        F.lit(1).alias("source"), F.timestamp_seconds(F.lit(5)).alias("extracted_at"),
+        F.timestamp_seconds(F.lit(6)).alias("received_at"), F.lit("a.csv").alias("file_name"), F.lit(2).alias("line_number"),
+    )
+    stored = spark.read.parquet(f"{scratch}/versions")
+    stored.where("encounter_id % 3 = 0").withColumn("_version", later).write.mode("append").parquet(f"{scratch}/versions")
+    stored = spark.read.parquet(f"{scratch}/versions")
+    got = merge.latest_of_stored(stored)
+    assert sorted(map(str, got.collect())) == sorted(map(str, merge.latest(stored).collect()))
+    assert got.where("_version.source = 1").count() == stored.where("_version.source = 1").count()
