@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carepath import schema as S
-from carepath.operators import features, merge
+from carepath.operators import features, joins, merge
 from carepath.plans.extracts import parsed_lines, store_parsed
 from carepath.plans.prepare import current_store, read_prepared
 from carepath.plans.workspace import run_dir
@@ -39,6 +39,6 @@ def refresh_prepared_store(spark: SparkSession, data_dir: str, store_dir: str) -
     newer = spark.read.parquet(path)
     if not newer.isEmpty():
         _, following = files.table_versions(spark, f"{store_dir}/prepared_refreshed")
-        kept = store.join(newer.select("encounter_id"), "encounter_id", "left_anti").select(*columns)
+        kept = store.join(joins.broadcast_keys(newer.select("encounter_id")), "encounter_id", "left_anti").select(*columns)
         current = files.write_parquet(kept.unionByName(newer), following, partition_by=["age_group"])
     return read_prepared(spark, current)
