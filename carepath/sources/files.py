@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import csv
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,10 @@ CSV_OPTIONS = {
 }
 
 
+#: Folders of a partitioned table that a task writes side by side. Only rows of further ones are sorted.
+OPEN_FOLDERS = 8
+
+
 def _narrowest(inferred: T.DataType) -> T.DataType:
     """Int, bigint, double or string; Spark infers integers beyond bigint as decimals."""
     if isinstance(inferred, T.DecimalType):
@@ -102,6 +107,21 @@ def read_parquet(
     return df if where is None else df.where(where)
 
 
+@contextmanager
+def open_folders(spark: SparkSession, most: int = OPEN_FOLDERS) -> Iterator[None]:
+    """While the block runs, partitioned writes keep up to ``most`` folders open in each task.
+
+    By default a task sorts its whole rows by folder to write one after the other, which spills.
+    """
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(most))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def write_parquet(
     df: DataFrame,
     path: str,
@@ -111,12 +131,14 @@ def write_parquet(
     """Replace the Parquet data set at ``path``; optionally one directory per key value.
 
     The write does not repartition by a partition column: a low-cardinality key
-    would leave only a few busy tasks. Each task writes one file per value it holds.
+    would leave only a few busy tasks. Each task writes one file per value it holds,
+    all of them in one pass if the values are few.
     """
     writer = df.write.mode("overwrite").option("compression", compression)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    with open_folders(df.sparkSession):
+        writer.parquet(path)
     return path
 
 

@@ -82,3 +82,22 @@ def test_partitioned_null_reads_back_as_null(spark, scratch):
     files.write_parquet(df, f"{scratch}/p", partition_by=["age_group"])
     back = {r["id"]: r["age_group"] for r in spark.read.parquet(f"{scratch}/p").collect()}
     assert back == {1: None, 2: "Senior"}
+
+
+def test_partitioned_write_leaves_rows_unsorted(spark, scratch):
+    spark.sql(f"CREATE TABLE kept_in_folders (id BIGINT, part INT) USING parquet PARTITIONED BY (part) LOCATION '{scratch}/t'")
+    insert = "EXPLAIN INSERT INTO kept_in_folders SELECT id, CAST(id % 3 AS INT) FROM range(9)"
+    try:
+        with files.open_folders(spark):
+            assert "Sort" not in spark.sql(insert).first()[0]
+        assert "Sort" in spark.sql(insert).first()[0]  # other writes of the session stay as they were
+    finally:
+        spark.sql("DROP TABLE kept_in_folders")
+
+
+def test_more_folders_than_are_kept_open(spark, scratch):
+    parts = 3 * files.OPEN_FOLDERS
+    rows = spark.range(0, 1000, 1, 2).selectExpr("id", f"nullif(id % {parts}, 0) AS part")
+    path = files.write_parquet(rows, f"{scratch}/t", partition_by=["part"])
+    back = {(r["id"], r["part"]) for r in spark.read.parquet(path).collect()}
+    assert back == {(i, i % parts or None) for i in range(1000)}
