@@ -76,6 +76,12 @@ def latest_of_stored(versions: DataFrame, keep_version: bool = True) -> DataFram
     return once.select(*_columns(keep_version)).unionByName(latest(others, keep_version))
 
 
+def latest_of_table(table: DataFrame) -> DataFrame:
+    """As ``latest``, for stored rows with a ``_version`` column: only encounters with several are shuffled."""
+    once, others = cleaning.split_repeats(table, "encounter_id")
+    return once.select(*S.ENCOUNTER_COLUMNS, VERSION).unionByName(latest(stored_versions(others)))
+
+
 def history(versions: DataFrame) -> DataFrame:
     """The versions of each encounter that changed it, with the time span in which each held.
 

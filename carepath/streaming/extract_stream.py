@@ -8,9 +8,9 @@ checkpoint location; stopping and restarting resumes after the last committed ba
 Stops and replays are harmless by construction:
 
 * the encounter table is stored bucketed by ``pmod(xxhash64(encounter_id), B)``;
-  a batch re-merges only the buckets it touches, with the latest-version rule
-  (a max over version keys does not care how often or in what order a version
-  is seen), writes them to new folders and then switches to these;
+  a batch adds its own versions to the buckets it touches, in new folders, and then
+  switches to these. Readers take the latest version of each encounter (a max over
+  version keys does not care how often or in what order a version is seen);
 * per-batch outputs (headers, waiting lines, quarantine, parsed positions) are written to
   partitions named by the batch id, so a replayed batch replaces its own output;
 * aggregates are recomputed from stored state for the keys a batch touched
@@ -29,7 +29,6 @@ from pyspark.sql import types as T
 
 from carepath import schema as S
 from carepath.operators import features, merge
-from carepath.plans.workspace import shared_dir
 from carepath.sources import extracts as X
 from carepath.sources import files
 
@@ -51,6 +50,8 @@ _COUNTS_SCHEMA = "diag_1_category string, total_cases bigint, readmitted_cases b
 # Bucket sizing: enough buckets that one holds about this many encounters, at least the minimum.
 ROWS_PER_BUCKET = 2_000_000
 MIN_BUCKETS = 16
+#: Writes that a bucket consists of at most; the next batch merges them into one.
+WRITES_PER_BUCKET = 16
 
 
 def landed_lines(spark: SparkSession, landing_dir: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -89,10 +90,11 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     _dynamic_overwrite(df.withColumn("batch_id", F.lit(batch_id).cast("bigint")), path, ["batch_id"])
 
 
-def _write_buckets(df: DataFrame, path: str) -> dict[int, str]:
+def _write_buckets(df: DataFrame, path: str, buckets: int) -> dict[int, str]:
     """Write rows to a new folder per bucket; returns the name of the write for each bucket."""
     write = f"w{uuid.uuid4().hex}"
-    df.write.partitionBy("bucket").parquet(f"{path}/write={write}")
+    with files.open_folders(df.sparkSession, buckets):
+        df.write.partitionBy("bucket").parquet(f"{path}/write={write}")
     names = files.folder_names(df.sparkSession, f"{path}/write={write}")
     return {int(n.removeprefix("bucket=")): write for n in names if n.startswith("bucket=")}
 
@@ -182,9 +184,10 @@ def stream_quarantine(
 class EncounterTable:
     """Merged encounter table (50 columns + version key) bucketed by encounter_id.
 
-    Every write goes to a new folder, and a small state table written after it names the folder
-    that holds each bucket. The latest complete state counts, so a run that stops midway leaves
-    the table as it was. Replaced folders stay, for readers that still use them.
+    Every write goes to a new folder, and a small state table written after it names the folders
+    that hold each bucket: the bulk rows and what later batches brought, until a batch merges them.
+    The latest complete state counts, so a run that stops midway leaves the table as it was.
+    Replaced folders stay, for readers that still use them.
 
     With ``diagnosis_rates`` a per-bucket count of rows and readmissions by
     primary diagnosis category is kept beside it, for every bucket that has none yet.
@@ -198,7 +201,7 @@ class EncounterTable:
         self.log = DeliveryLog(self.root)
         self.buckets = buckets
         self.diagnosis_rates = diagnosis_rates
-        # Per bucket, the writes that hold its rows and its counts.
+        # Per bucket, the writes that hold its rows (joined by commas) and its counts.
         self.rows_in: dict[int, str | None] = {}
         self.counts_in: dict[int, str | None] = {}
 
@@ -217,18 +220,21 @@ class EncounterTable:
         """Count missing diagnosis figures, then make the current folders the table's state."""
         missing = [b for b, w in self.rows_in.items() if w and not self.counts_in.get(b)]
         if self.diagnosis_rates and missing:
-            counts = self._bucket_counts(self._read(spark, self.table, self.rows_in, missing))
-            self.counts_in |= _write_buckets(counts, self.rates)
+            counts = self._bucket_counts(self._latest(spark, missing))
+            self.counts_in |= _write_buckets(counts, self.rates, self.buckets)
         rows = [(b, self.rows_in.get(b), self.counts_in.get(b)) for b in range(self.buckets)]
         number = max(map(int, files.folder_names(spark, self.states)), default=0) + 1
         state = spark.createDataFrame(rows, _STATE_SCHEMA).coalesce(1)
         state.write.parquet(f"{self.states}/{number}")
 
-    def _store(self, rows: DataFrame) -> None:
+    def _store(self, rows: DataFrame, merged: Collection[int] = ()) -> None:
+        """Add rows to their buckets; those of ``merged`` buckets replace what these held."""
         written = _write_buckets(
-            rows.withColumn("bucket", bucket_of("encounter_id", self.buckets)), self.table
+            rows.withColumn("bucket", bucket_of("encounter_id", self.buckets)), self.table, self.buckets
         )
-        self.rows_in |= written
+        for b, write in written.items():
+            before = None if b in merged else self.rows_in.get(b)
+            self.rows_in[b] = f"{before},{write}" if before else write
         self.counts_in |= dict.fromkeys(written)
         self._switch(rows.sparkSession)
 
@@ -237,14 +243,21 @@ class EncounterTable:
         spark: SparkSession, path: str, writes: dict[int, str | None], buckets: Collection[int]
     ) -> DataFrame | None:
         """The given buckets; None when all of them are empty."""
-        found = [f"{path}/write={writes[b]}/bucket={b}" for b in buckets if writes.get(b)]
+        found = [f"{path}/write={w}/bucket={b}" for b in buckets if writes.get(b) for w in writes[b].split(",")]
         return spark.read.option("basePath", path).parquet(*found) if found else None
 
+    def _latest(self, spark: SparkSession, buckets: Collection[int]) -> DataFrame | None:
+        """The latest version of each encounter in the given buckets; None when all of them are empty."""
+        rows = self._read(spark, self.table, self.rows_in, buckets)
+        if rows is None or not any("," in (self.rows_in.get(b) or "") for b in buckets):
+            return rows
+        return merge.latest_of_table(rows).withColumn("bucket", bucket_of("encounter_id", self.buckets))
+
     def bootstrap(self, encounters: DataFrame) -> None:
         """Start from the bulk extract (one row per encounter) unless the table exists.
 
         The bucket count is fixed here, sized to the bulk extract unless given,
-        and every later run uses the same layout.
+        and every later run uses the same layout. ``encounters`` is read several times: pass stored rows.
         """
         spark = encounters.sparkSession
         if self._restore(spark):
@@ -252,11 +265,9 @@ class EncounterTable:
             if self.diagnosis_rates and uncounted:
                 self._switch(spark)
             return
-        rows = merge.latest(merge.bulk_versions(encounters), keep_version=True)
         if self.buckets is None:
-            rows = rows.checkpoint(eager=True)
-            self.buckets = max(MIN_BUCKETS, -(-rows.count() // ROWS_PER_BUCKET))
-        self._store(rows)
+            self.buckets = max(MIN_BUCKETS, -(-encounters.count() // ROWS_PER_BUCKET))
+        self._store(merge.latest_of_table(encounters.withColumn(merge.VERSION, merge.bulk_version())))
 
     def _bucket_counts(self, rows: DataFrame) -> DataFrame:
         prepared = features.derive(features.clean(rows.select("bucket", *S.ENCOUNTER_COLUMNS)))
@@ -266,7 +277,7 @@ class EncounterTable:
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """foreachBatch sink: quarantine invalid lines, merge valid ones into touched buckets."""
+        """foreachBatch sink: quarantine invalid lines, add valid ones to the buckets they touch."""
         spark = batch.sparkSession
         parsed = self.log.parse(batch, batch_id).persist()
         try:
@@ -276,16 +287,17 @@ class EncounterTable:
             touched = [r["bucket"] for r in versions.select(bucket).distinct().collect()]
             if not touched:
                 return
-            current = self._read(spark, self.table, self.rows_in, touched)
+            full = [b for b in touched if (self.rows_in.get(b) or "").count(",") + 1 >= WRITES_PER_BUCKET]
+            current = self._read(spark, self.table, self.rows_in, full)
             if current is not None:
                 versions = versions.unionByName(merge.stored_versions(current))
-            self._store(merge.latest(versions, keep_version=True))
+            self._store(merge.latest(versions, keep_version=True), merged=full)
         finally:
             parsed.unpersist()
 
     def read(self, spark: SparkSession) -> DataFrame:
         self._restore(spark)
-        rows = self._read(spark, self.table, self.rows_in, self.rows_in)
+        rows = self._latest(spark, self.rows_in)
         if rows is None:
             return spark.createDataFrame([], S.ENCOUNTER_SCHEMA)
         return rows.select(*S.ENCOUNTER_COLUMNS)
@@ -318,7 +330,6 @@ def stream_encounter_upserts(
 
     Call again after more files land: the stream resumes from its checkpoint.
     """
-    shared_dir(spark)  # the bulk rows are checkpointed there
     table = EncounterTable(root, buckets, diagnosis_rates)
     table.bootstrap(encounters)
     run_until_caught_up(

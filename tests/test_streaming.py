@@ -66,6 +66,22 @@ def test_replayed_batch_changes_nothing(spark, scratch):
     assert sorted(map(tuple, table.readmission_rate_by_diagnosis(spark).collect()), key=str) == rates_once
 
 
+def test_a_batch_writes_only_what_it_brings(spark, scratch, monkeypatch):
+    monkeypatch.setattr(XS, "WRITES_PER_BUCKET", 3)
+    table = XS.EncounterTable(os.path.join(scratch, "t"), buckets=1, diagnosis_rates=True)
+    table.bootstrap(_bulk(spark))
+    written = []
+    for i, readmitted in enumerate(["<30", ">30", "NO", "<30"]):
+        table.apply(_delivery(spark, f"feed/{i}.csv", [_row(eid="3", readmitted=readmitted)], i), i)
+        newest = table.rows_in[0].split(",")[-1]
+        written.append(spark.read.parquet(f"{table.table}/write={newest}").count())
+        found = {r["encounter_id"]: r["readmitted"] for r in table.read(spark).collect()}
+        assert found == {1: "NO", 2: "NO", 3: readmitted, 4: "NO", 5: "NO"}
+        rates = table.readmission_rate_by_diagnosis(spark).collect()
+        assert [(r["total_cases"], r["readmitted_cases"]) for r in rates] == [(5, int(readmitted != "NO"))]
+    assert written == [1, 1, 5, 1]  # the third batch finds three writes and merges them
+
+
 def test_week_and_day_are_utc_in_any_session_time_zone(spark):
     ts = datetime(2026, 5, 10, 23, 30, tzinfo=timezone.utc)  # a Sunday, late evening UTC
     df = spark.createDataFrame([(ts,)], "t timestamp")
