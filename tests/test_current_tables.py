@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter
 from datetime import timedelta
 from itertools import combinations
@@ -138,3 +139,25 @@ def test_merge_of_stored_versions_equals_one_merge_of_all(spark, small_dir, scra
     got = merge.latest_of_stored(stored)
     assert sorted(map(str, got.collect())) == sorted(map(str, merge.latest(stored).collect()))
     assert got.where("_version.source = 1").count() == stored.where("_version.source = 1").count()
+
+
+def test_patterns_are_found_in_one_pass_over_the_rows(spark):
+    rng = random.Random(5)
+    rows = [(sorted(rng.sample("abcdefgh", rng.randrange(6))), rng.randrange(2)) for _ in range(400)]
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    table = spark.createDataFrame(rows, "items array<string>, flag int").mapInPandas(counted, "items array<string>, flag int")
+    found = {tuple(r["items"]): (r["total_cases"], r["readmitted_cases"]) for r in patterns.frequent_patterns(table, 5).collect()}
+    want = {}
+    for size in range(1, 6):
+        for items in combinations("abcdefgh", size):
+            flags = [flag for has, flag in rows if set(items) <= set(has)]
+            if len(flags) >= 20:
+                want[items] = (len(flags), sum(flags))
+    assert found == want and max(map(len, want)) > 2
+    assert read.value == len(rows)
